@@ -232,3 +232,90 @@ class Workspace:
     def product_counts(self) -> DataFrame:
         return self._keep(segments.product_basket_counts(self.selection_of("train"), self.items_of("train"),
                                                          self.product_classes, self.context_ids))
+
+    # --- forecast side ------------------------------------------------------------------------------
+    def positional(self, folders=("train",)) -> DataFrame:
+        return wb.read_ledger_positional(self.ledger_rows, self.workbooks, folders)
+
+    @cached_property
+    def forecast_ledger(self) -> DataFrame:
+        return self._keep(cleaning.clean_forecast_ledger(self.positional(("train",))))
+
+    @cached_property
+    def train_schedule(self) -> DataFrame:
+        return self._keep(cleaning.clean_forecast_schedule(wb.read_schedule_table(self.session_rows, ("train",))))
+
+    @cached_property
+    def plan_schedule(self) -> DataFrame:
+        return self._keep(cleaning.clean_forecast_schedule(wb.read_schedule_table(self.plan_rows)))
+
+    @cached_property
+    def train_run_hours(self) -> DataFrame:
+        from marquee.operators import forecast
+        return forecast.expand_run_hours(self.train_schedule)
+
+    @cached_property
+    def plan_run_hours(self) -> DataFrame:
+        from marquee.operators import forecast
+        return forecast.expand_run_hours(self.plan_schedule)
+
+    @cached_property
+    def train_features(self) -> DataFrame:
+        from marquee.operators import forecast
+        return self._keep(forecast.schedule_features(self.train_run_hours))
+
+    @cached_property
+    def plan_features(self) -> DataFrame:
+        from marquee.operators import forecast
+        return self._keep(forecast.schedule_features(self.plan_run_hours))
+
+    @cached_property
+    def hour_revenue(self) -> DataFrame:
+        from marquee.operators import forecast
+        return forecast.ledger_hour_revenue(self.forecast_ledger)
+
+    @cached_property
+    def class_demand(self) -> DataFrame:
+        from marquee.operators import forecast
+        return self._keep(forecast.class_demand(self.forecast_ledger))
+
+    @cached_property
+    def demand_summary(self) -> DataFrame:
+        from marquee.operators import forecast
+        return forecast.demand_summary(self.forecast_ledger)
+
+    @cached_property
+    def revenue_frame(self) -> DataFrame:
+        from marquee.operators import forecast
+        return self._keep(forecast.revenue_frame(self.train_features, self.hour_revenue))
+
+    @cached_property
+    def demand_frame(self) -> DataFrame:
+        from marquee.operators import forecast
+        return self._keep(forecast.demand_frame(self.revenue_frame, self.demand_summary))
+
+    @cached_property
+    def demand_classes(self) -> list:
+        return bounded_values(self.class_demand, "item_class")
+
+    @cached_property
+    def plan_hours(self) -> DataFrame:
+        from marquee.operators import forecast
+        return forecast.hour_frame(self.plan_features)
+
+    @cached_property
+    def standin_predictions(self) -> DataFrame:
+        from marquee.operators import forecast
+        return self._keep(forecast.standin_predictions(self.revenue_frame, self.demand_frame, self.class_demand,
+                                                       self.plan_hours, self.demand_classes))
+
+    @cached_property
+    def residuals(self) -> DataFrame:
+        from marquee.operators import forecast
+        return self._keep(forecast.residuals(self.standin_predictions, self.revenue_frame, self.demand_frame,
+                                             self.class_demand))
+
+    @cached_property
+    def product_share(self) -> DataFrame:
+        from marquee.operators import forecast
+        return self._keep(forecast.product_share(self.forecast_ledger))
