@@ -319,3 +319,9 @@ class Workspace:
     def product_share(self) -> DataFrame:
         from marquee.operators import forecast
         return self._keep(forecast.product_share(self.forecast_ledger))
+
+    @cached_property
+    def interactions(self) -> DataFrame:
+        from marquee.operators import recommend
+        return self._keep(recommend.interactions(self.selection_of("train"), self.items_of("train"),
+                                                 self.recency(self.rule_params.recency), self.product_classes))
