@@ -4,28 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
     """Exact median of ``value`` per group, averaging the middle pair.
 
-    Works on a value histogram instead of the raw rows: values are counted per
-    (group, value) with map-side partial aggregation, and only the distinct
-    values of a group meet in one task. A group holding a third of all rows
-    therefore costs as much as its number of distinct values, not its rows.
+    Spark's exact percentile aggregates a map from distinct value to count,
+    merged map-side before the shuffle, so a group holding a third of all rows
+    costs memory in proportion to its distinct values, not its rows (prices
+    have few distinct values).
     """
     keys = list(keys)
-    hist = (df.where(F.col(value).isNotNull())
-            .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    hist = (hist.withColumn("_cum", F.sum("_n").over(ordered))
-            .withColumn("_total", F.sum("_n").over(whole)))
-    lo = F.floor((F.col("_total") - 1) / 2)
-    hi = F.floor(F.col("_total") / 2)
-    return (hist.groupBy(*keys)
-            .agg(F.min(F.when(F.col("_cum") > lo, F.col(value))).alias("_lo"),
-                 F.min(F.when(F.col("_cum") > hi, F.col(value))).alias("_hi"))
-            .select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).alias(out)))
+    return (df.where(F.col(value).isNotNull())
+            .groupBy(*keys).agg(F.median(value).alias(out)))

@@ -6,9 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# White space removed by ``strip``: space, tab, newline, carriage return and form feed.
+WHITESPACE = " \t\n\r\f"
+
+
 def strip(c: Column) -> Column:
     """Trim all leading and trailing white space (tabs and newlines too, unlike ``trim``)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def collapse_spaces(c: Column) -> Column:

@@ -106,27 +106,38 @@ def impute_prices(lines: DataFrame) -> DataFrame:
             .drop(*drop))
 
 
-def clean_sales_lines(ledger: DataFrame) -> DataFrame:
-    """Basket-side clean sales lines from named ledger rows (``read_sales_ledger``)."""
-    priced = impute_prices(sales_lines_unpriced(ledger))
+def select_clean_lines(priced: DataFrame) -> DataFrame:
     return priced.select("source_file", "row_no", site_of(F.col("source_file")).alias("site"),
                          "timestamp", "item_class", "product_name", "quantity", "price_aud")
 
 
+def clean_sales_lines(ledger: DataFrame) -> DataFrame:
+    """Basket-side clean sales lines from named ledger rows (``read_sales_ledger``)."""
+    return select_clean_lines(impute_prices(sales_lines_unpriced(ledger)))
+
+
 def runtime_minutes(c: Column) -> Column:
     """First run of digits in a duration text, else 0."""
     return F.coalesce(F.regexp_extract(c, r"(\d+)", 1).try_cast("int"), F.lit(0))
 
 
-def slot_of(ts: Column) -> Column:
-    """Trading slot of a start time; null outside 09:00-22:00."""
-    m = minute_of_day(ts)
+def slot_by_minute() -> list:
+    """Trading slot of every minute of the day (null outside the slots), built from the slot starts."""
+    table: list = [None] * (24 * 60)
     bounds = list(SLOT_STARTS) + [(None, SLOTS_END_MINUTE)]
-    expr = None
     for (name, start), (_, end) in zip(bounds[:-1], bounds[1:]):
-        cond = (m >= start) & (m < end)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr
+        for minute in range(start, end):
+            table[minute] = name
+    return table
+
+
+def slot_of(ts: Column) -> Column:
+    """Trading slot of a start time; null outside 09:00-22:00.
+
+    A single lookup by minute of day keeps the time expression referenced once,
+    so filters pushed through it stay small.
+    """
+    return F.element_at(F.lit(slot_by_minute()), minute_of_day(ts) + F.lit(1))
 
 
 def basket_duration_category(minutes: Column) -> Column:

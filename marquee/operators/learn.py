@@ -136,23 +136,40 @@ def factor_vectors(factors: DataFrame) -> DataFrame:
 CALENDAR_FEATURES = ("hour", "weekday", "month")
 
 
-def wide_frame(frame: DataFrame, features: DataFrame, feature_names: Sequence[str]) -> DataFrame:
-    """Join the long schedule features to a frame as one column per feature (0 when absent).
+CALENDAR_NAMES = {"DayOfWeek": "weekday", "Month": "month"}
+
+
+def input_column(position: int) -> str:
+    """Model input column of the feature at ``position`` of the saved feature list.
 
-    The feature vocabulary is the saved training list, so the pivot has a fixed,
-    bounded set of columns and plans the same way for training and scoring.
+    Positional names keep features apart that differ only in case (schedule
+    values are used as given), which column names could not.
     """
-    keys = ["site", "session_date", "hour"]
-    names = [n for n in feature_names if n not in ("DayOfWeek", "Month")]
-    wide = (features.where(F.col("feature").isin(names))
-            .groupBy(*keys).pivot("feature", names).agg(F.first("value")))
-    cols = [F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("double").alias(column_name(n)) for n in names]
-    return frame.join(wide.select(*keys, *cols), keys, "left").na.fill(0.0, [column_name(n) for n in names])
+    return f"feat_{position}"
+
 
+def model_inputs(feature_names: Sequence[str]) -> list[str]:
+    """Input columns in model order: every saved feature, then the hour of day."""
+    return [CALENDAR_NAMES.get(n, input_column(i)) for i, n in enumerate(feature_names)] + ["hour"]
 
-def column_name(feature: str) -> str:
-    import re
-    return "f_" + re.sub(r"[^0-9A-Za-z]+", "_", feature)
+
+def wide_frame(frame: DataFrame, features: DataFrame, feature_names: Sequence[str]) -> DataFrame:
+    """Join the long schedule features to a frame as one column per saved feature (0 when absent).
+
+    The feature vocabulary is the saved training list, so the frame has a fixed,
+    bounded set of columns and plans the same way for training and scoring;
+    features outside the list are dropped.
+    """
+    keys = ["site", "session_date", "hour"]
+    wanted = [(i, n) for i, n in enumerate(feature_names) if n not in CALENDAR_NAMES]
+    lookup = F.broadcast(features.sparkSession.createDataFrame(
+        [(n, i) for i, n in wanted], "feature string, _pos int"))
+    long = features.join(lookup, "feature")
+    wide = long.groupBy(*keys).agg(*[F.max(F.when(F.col("_pos") == i, F.col("value"))).alias(input_column(i))
+                                     for i, _ in wanted])
+    cols = [F.coalesce(F.col(input_column(i)), F.lit(0)).cast("double").alias(input_column(i)) for i, _ in wanted]
+    return (frame.join(wide, keys, "left")
+            .select(*[c for c in frame.columns], *cols))
 
 
 @dataclass(frozen=True)

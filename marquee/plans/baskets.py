@@ -38,8 +38,7 @@ def read_ledger_positional(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit price, line price and the cascade level that priced every clean sales line."""
     ws = Workspace.shared(spark, data_dir)
-    priced = cleaning.impute_prices(cleaning.sales_lines_unpriced(ws.sales_ledger))
-    return priced.select("source_file", "row_no", "unit_price", "price_aud", "price_source")
+    return ws.priced_sales.select("source_file", "row_no", "unit_price", "price_aud", "price_source")
 
 
 def clean_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,15 +178,13 @@ def feature_list(ws: Workspace) -> list[str]:
 
 
 def model_inputs(features: list[str]) -> list[str]:
-    cols = []
-    for f in features:
-        cols.append({"DayOfWeek": "weekday", "Month": "month"}.get(f, learn.column_name(f)))
-    return cols + ["hour"]
+    return learn.model_inputs(features)
 
 
 def _forecast_store(ws: Workspace) -> str:
     version = learn.content_version(ws.revenue_frame, ["site", "session_date", "hour", "revenue", "total_admits"])
-    key = learn.stable_key(version.first()["version"], asdict(learn.TreeParams()), asdict(ForecastParams()))
+    key = learn.stable_key(version.first()["version"], ws.demand_classes, asdict(learn.TreeParams()),
+                           asdict(ForecastParams()))
     return f"{store_dir(ws.spark, 'forecast')}/{key}"
 
 
@@ -249,8 +247,8 @@ def _class_training(ws: Workspace):
     frame = learn.wide_frame(ws.demand_frame, ws.train_features, names)
     frame = frame.join(targets, ["site", "session_date", "hour"], "left")
     frame = frame.select(*[c for c in frame.columns if c not in classes],
-                         *[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).alias(learn.column_name("units_" + c))
-                           for c in classes]).persist()
+                         *[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).alias(f"units_{i}")
+                           for i, c in enumerate(classes)]).persist()
     return names, classes, frame
 
 
@@ -262,19 +260,19 @@ def class_models(ws: Workspace):
     root = f"{_forecast_store(ws)}/classes"
     inputs = model_inputs(names) + ["revenue"]
 
-    def job(c):
+    def job(i, c):
         def run():
-            path = f"{root}/{learn.column_name(c)}"
+            path = f"{root}/class_{i}"
             bundle = learn.load_bundle(ws.spark, path)
             if bundle is None:
-                label = learn.column_name("units_" + c)
+                label = f"units_{i}"
                 model = learn.regressor_pipeline(inputs, label, learn.TreeParams()).fit(train)
                 learn.save_bundle(ws.spark, model, path, names + ["revenue"], c, {"label": label})
                 bundle = learn.load_bundle(ws.spark, path)
             return c, bundle
         return run
 
-    bundles = dict(learn.fit_many([job(c) for c in classes]))
+    bundles = dict(learn.fit_many([job(i, c) for i, c in enumerate(classes)]))
     return bundles, names, frame, train, valid
 
 

@@ -95,9 +95,18 @@ class Workspace:
     def sales_ledger(self) -> DataFrame:
         return wb.read_sales_ledger(self.ledger_rows, self.workbooks, FOLDERS)
 
+    @cached_property
+    def unpriced_sales(self) -> DataFrame:
+        """Parsed lines before pricing, kept so the price cascade reads them once."""
+        return self._keep(cleaning.sales_lines_unpriced(self.sales_ledger))
+
+    @cached_property
+    def priced_sales(self) -> DataFrame:
+        return cleaning.impute_prices(self.unpriced_sales)
+
     @cached_property
     def clean_sales(self) -> DataFrame:
-        return self._keep(cleaning.clean_sales_lines(self.sales_ledger))
+        return self._keep(cleaning.select_clean_lines(self.priced_sales))
 
     def clean_sales_of(self, folder: str) -> DataFrame:
         return self.clean_sales.where(cleaning.folder_of(F.col("source_file")) == folder)

@@ -25,6 +25,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Small inputs split across all cores; large ones are still cut at maxPartitionBytes.
+        .config("spark.sql.files.openCostInBytes", str(1 << 20))
+        .config("spark.sql.files.maxPartitionBytes", str(128 << 20))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")

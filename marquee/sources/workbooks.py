@@ -67,7 +67,13 @@ def header_name(c: Column) -> Column:
 
 
 def _has_marker(marker: str) -> Column:
-    return F.exists("cells", lambda c: F.lower(strip(c)).startswith(marker))
+    """Whether a cell, trimmed and lower-cased, starts with ``marker``.
+
+    A plain substring test on the joined row rules out almost every row before
+    the per-cell check runs.
+    """
+    maybe = F.lower(F.array_join("cells", "\u0001")).contains(marker)
+    return maybe & F.exists("cells", lambda c: F.lower(strip(c)).startswith(marker))
 
 
 def file_headers(rows: DataFrame, marker: str | None) -> DataFrame:
