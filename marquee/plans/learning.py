@@ -272,7 +272,7 @@ def class_models(ws: Workspace):
             return c, bundle
         return run
 
-    bundles = dict(learn.fit_many([job(i, c) for i, c in enumerate(classes)]))
+    bundles = dict(learn.fit_many([job(i, c) for i, c in enumerate(classes)], workers=8))
     return bundles, names, frame, train, valid
 
 
@@ -293,7 +293,7 @@ def train_class_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TUNING_GRID = {
     "maxDepth": [2, 3, 4, 5],
-    "maxIter": [10, 20, 40],
+    "maxIter": [10, 20, 30],
     "stepSize": [0.05, 0.1, 0.2],
     "subsamplingRate": [0.7, 0.85, 1.0],
 }
@@ -318,7 +318,7 @@ def tune_models(spark: SparkSession, data_dir: str, candidates: int = 10) -> Dat
     rnd = random.Random(ForecastParams().seed)
     maps = rnd.sample(grid.build(), candidates)
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps, foldCol="fold", numFolds=n_folds,
-                        evaluator=RegressionEvaluator(labelCol="revenue", metricName="rmse"), parallelism=4)
+                        evaluator=RegressionEvaluator(labelCol="revenue", metricName="rmse"), parallelism=8)
     fitted = cv.fit(folded)
     rows = []
     for i, (pm, rmse) in enumerate(zip(maps, fitted.avgMetrics)):
