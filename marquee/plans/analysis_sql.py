@@ -141,3 +141,181 @@ SELECT g.context_id, g.item_class, coalesce(c.baskets, 0)::BIGINT AS baskets,
   CAST(row_number() OVER (PARTITION BY g.context_id ORDER BY coalesce(c.baskets, 0) DESC, g.item_class) AS INTEGER)
     AS rank
 FROM grid g LEFT JOIN counts c USING (context_id, item_class)"""
+
+
+def _slot_flags() -> str:
+    from marquee.settings import SLOT_NAMES
+    cols = ", ".join(f"max(CASE WHEN value = '{s.upper()}' THEN 1 ELSE 0 END) AS s{i}"
+                     for i, s in enumerate(SLOT_NAMES))
+    return cols, len(SLOT_NAMES)
+
+
+def _dot(a: str, b: str) -> str:
+    """Left-to-right dot product, the same summation order as the Spark expression."""
+    return (f"coalesce(list_reduce(list_transform(list_zip({a}, {b}), lambda p: p[1] * p[2]), "
+            f"lambda acc, x: acc + x), 0.0)")
+
+
+def _cosine(a: str, b: str) -> str:
+    den = f"(sqrt({_dot(a, a)}) * sqrt({_dot(b, b)}))"
+    return f"coalesce(CASE WHEN {den} > 0 THEN {_dot(a, b)} / {den} END, 0.0)"
+
+
+_FLAGS, _N_SLOTS = _slot_flags()
+_VECTOR = "[" + ", ".join(f"CAST(sum(coalesce(f.s{i}, 0)) AS DOUBLE)" for i in range(_N_SLOTS)) + "]"
+
+RECOMMEND_CTE = CONTEXT_CTE + f""",
+pclasses AS (
+  SELECT upper(product_name) AS product, arg_min(item_class, (timestamp, source_file, row_no)) AS item_class
+  FROM clean_sales WHERE folder = 'train' GROUP BY upper(product_name)),
+slot_flags AS (
+  SELECT site, timestamp, {_FLAGS} FROM segments
+  WHERE folder = 'train' AND dimension = 'Slot' AND n > 0 GROUP BY site, timestamp),
+kept_items AS (
+  SELECT site, timestamp, level, item FROM basket_items
+  WHERE folder = 'train' AND qty > 0 AND (level = 'class' OR item IN (SELECT product FROM pclasses))),
+vectors AS (
+  SELECT s.context_id, k.level, k.item, {_VECTOR} AS vector
+  FROM selection s JOIN kept_items k USING (site, timestamp) LEFT JOIN slot_flags f USING (site, timestamp)
+  WHERE s.folder = 'train' GROUP BY s.context_id, k.level, k.item),
+rule_cand AS (
+  SELECT r.*, ctx.target AS target_class FROM rules r JOIN ctx USING (context_id)
+  WHERE list_contains(r.antecedents, ctx.target) OR list_contains(r.consequents, ctx.target)),
+cand_partners AS (
+  SELECT *, len(antecedents) + len(consequents) AS n_items, list_contains(antecedents, target_class) AS target_first,
+    array_to_string(antecedents, ', ') || ' -> ' || array_to_string(consequents, ', ') AS rule_text
+  FROM (SELECT rule_cand.*, unnest(list_filter(list_concat(antecedents, consequents), lambda x: x <> target_class))
+          AS partner_class FROM rule_cand)),
+best_rule AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY context_id, partner_class
+                   ORDER BY lift DESC, n_items, target_first DESC, confidence DESC, rule_text) AS rn
+                 FROM cand_partners) WHERE rn = 1),
+scored_partners AS (
+  SELECT b.context_id, b.target_class, b.partner_class, b.support, b.confidence, b.lift,
+    {_cosine('tv.vector', 'pv.vector')} AS class_cosine
+  FROM best_rule b
+  LEFT JOIN vectors tv ON tv.context_id = b.context_id AND tv.level = 'class' AND tv.item = b.target_class
+  LEFT JOIN vectors pv ON pv.context_id = b.context_id AND pv.level = 'class' AND pv.item = b.partner_class),
+partners AS (
+  SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY context_id
+                   ORDER BY class_cosine DESC, lift DESC, partner_class) AS INTEGER) AS class_rank
+                 FROM scored_partners) WHERE class_rank <= 5),
+target_products AS (
+  SELECT v.context_id, v.vector FROM vectors v JOIN pclasses p ON p.product = v.item
+  JOIN ctx ON ctx.context_id = v.context_id AND ctx.target = p.item_class WHERE v.level = 'product'),
+profiles AS (
+  SELECT context_id, list(m ORDER BY pos) AS profile
+  FROM (SELECT context_id, pos, avg(x) AS m
+        FROM (SELECT context_id, unnest(vector) AS x, unnest(range(len(vector))) AS pos FROM target_products)
+        GROUP BY context_id, pos)
+  GROUP BY context_id),
+product_cos AS (
+  SELECT pa.context_id, pa.partner_class, v.item AS product, {_cosine('pr.profile', 'v.vector')} AS sku_cosine
+  FROM partners pa JOIN pclasses p ON p.item_class = pa.partner_class
+  JOIN vectors v ON v.context_id = pa.context_id AND v.level = 'product' AND v.item = p.product
+  JOIN profiles pr ON pr.context_id = pa.context_id),
+products AS (
+  SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY context_id, partner_class
+                   ORDER BY sku_cosine DESC, product) AS INTEGER) AS sku_rank FROM product_cos)
+  WHERE sku_rank <= 3),
+firsts AS (
+  SELECT pr.context_id, pr.product, min((pa.class_rank, pr.sku_rank)) AS f
+  FROM products pr JOIN partners pa USING (context_id, partner_class) GROUP BY pr.context_id, pr.product),
+ranked AS (
+  SELECT context_id,
+    CAST(row_number() OVER (PARTITION BY context_id ORDER BY f[1], f[2], product) AS INTEGER) AS position,
+    product, f[1] AS class_rank, f[2] AS sku_rank,
+    CAST(count(*) OVER (PARTITION BY context_id) AS INTEGER) AS list_length,
+    CAST(least(10, count(*) OVER (PARTITION BY context_id)) AS INTEGER) AS effective_k
+  FROM firsts)"""
+
+STANDIN_ITEM_VECTORS_SQL = f"WITH {RECOMMEND_CTE} SELECT context_id, level, item, vector FROM vectors"
+ITEM_COSINE_SQL = f"""WITH {RECOMMEND_CTE}
+SELECT a.context_id, a.level, a.item AS item_a, b.item AS item_b, {_cosine('a.vector', 'b.vector')} AS cosine
+FROM vectors a JOIN vectors b ON a.context_id = b.context_id AND a.level = b.level AND a.item <> b.item"""
+PARTNER_CLASSES_SQL = (f"WITH {RECOMMEND_CTE} SELECT context_id, target_class, partner_class, class_rank, support, "
+                       "confidence, lift, class_cosine FROM partners")
+PARTNER_PRODUCTS_SQL = (f"WITH {RECOMMEND_CTE} SELECT context_id, partner_class, product, sku_rank, sku_cosine "
+                        "FROM products")
+RANKED_LIST_SQL = f"WITH {RECOMMEND_CTE} SELECT * FROM ranked"
+
+HOLDOUT_METRICS_SQL = f"""WITH {RECOMMEND_CTE},
+h_target AS (
+  SELECT s.context_id, s.site, s.timestamp FROM selection s JOIN ctx USING (context_id)
+  JOIN basket_items i ON i.folder = 'holdout' AND i.site = s.site AND i.timestamp = s.timestamp
+   AND i.level = 'class' AND i.item = ctx.target AND i.qty > 0
+  WHERE s.folder = 'holdout'),
+h_bought AS (
+  SELECT t.context_id, t.site, t.timestamp, i.item AS product FROM h_target t
+  JOIN basket_items i ON i.folder = 'holdout' AND i.site = t.site AND i.timestamp = t.timestamp
+   AND i.level = 'product' AND i.qty > 0),
+meta AS (SELECT context_id, max(list_length) AS list_length, max(effective_k) AS effective_k FROM ranked
+         GROUP BY context_id),
+per_basket AS (
+  SELECT b.context_id, b.site, b.timestamp, count(*) AS n_bought,
+    max(CASE WHEN r.position IS NOT NULL THEN 1 ELSE 0 END) AS hit,
+    count(*) FILTER (WHERE r.position <= 10) AS hits,
+    coalesce(sum(CASE WHEN r.position <= 10 THEN 1.0 / log2(r.position + 1) END), 0.0) AS dcg
+  FROM h_bought b LEFT JOIN ranked r ON r.context_id = b.context_id AND r.product = b.product
+  GROUP BY b.context_id, b.site, b.timestamp),
+scored AS (
+  SELECT p.*, m.effective_k, p.hits / m.effective_k AS prec, p.hits / p.n_bought AS rec,
+    p.dcg / (SELECT sum(1.0 / log2(q + 1)) FROM range(1, least(m.effective_k, p.n_bought) + 1) t(q)) AS ndcg
+  FROM per_basket p JOIN meta m USING (context_id)),
+per_ctx AS (
+  SELECT context_id, count(*) AS evaluated, avg(hit) AS hit_rate,
+    avg(CASE WHEN hits > 0 THEN 1.0 ELSE 0.0 END) AS hit_rate_at_k,
+    avg(prec) AS precision_at_k, avg(rec) AS recall_at_k, avg(ndcg) AS ndcg_at_k
+  FROM scored GROUP BY context_id),
+h_unmatched AS (SELECT context_id FROM unmatched WHERE folder = 'holdout'),
+candidates AS (SELECT context_id, count(DISTINCT (site, timestamp)) AS c FROM h_bought GROUP BY context_id),
+states AS (
+  SELECT ctx.context_id,
+    CASE WHEN ctx.context_id IN (SELECT context_id FROM h_unmatched) THEN 'unmatched'
+         WHEN coalesce(meta.list_length, 0) = 0 THEN 'empty_list'
+         WHEN coalesce(candidates.c, 0) = 0 THEN 'no_target_baskets' ELSE 'ok' END AS status,
+    coalesce(meta.effective_k, 0) AS k_value
+  FROM ctx LEFT JOIN meta USING (context_id) LEFT JOIN candidates USING (context_id))
+SELECT s.context_id, CAST(CASE WHEN s.status = 'ok' THEN p.evaluated ELSE 0 END AS BIGINT) AS evaluated_baskets,
+  CAST(s.k_value AS INTEGER) AS k_value,
+  CASE WHEN s.status = 'ok' THEN p.hit_rate END AS hit_rate,
+  CASE WHEN s.status = 'ok' THEN p.hit_rate_at_k END AS hit_rate_at_k,
+  CASE WHEN s.status = 'ok' THEN p.precision_at_k END AS precision_at_k,
+  CASE WHEN s.status = 'ok' THEN p.recall_at_k END AS recall_at_k,
+  CASE WHEN s.status = 'ok' THEN p.ndcg_at_k END AS ndcg_at_k, s.status
+FROM states s LEFT JOIN per_ctx p USING (context_id)"""
+
+STRONGEST_PAIRING_SQL = f"""WITH {CONTEXT_CTE},
+all_weighted AS (
+  SELECT c.items, CAST(least(greatest(round_even(c.units * 1.0, 0), 0), 8) AS INTEGER) AS weight
+  FROM baskets b JOIN contents c USING (site, timestamp) WHERE b.folder = 'train'),
+g_collapsed AS (SELECT items, sum(weight) AS w FROM all_weighted WHERE weight > 0 GROUP BY items),
+g_total AS (SELECT sum(w) AS total FROM g_collapsed),
+g_subsets AS (
+  SELECT w, list_filter(items, lambda x, i: ((m >> (i - 1)) & 1) = 1) AS itemset
+  FROM (SELECT w, items, unnest(range(1, (1 << len(items)))) AS m FROM g_collapsed)),
+g_sets AS (
+  SELECT itemset, len(itemset) AS length, sum(w) / max(total) AS support FROM g_subsets, g_total
+  GROUP BY itemset HAVING sum(w) / max(total) >= 0.01),
+g_splits AS (
+  SELECT itemset, support, list_filter(itemset, lambda x, i: ((m >> (i - 1)) & 1) = 1) AS a,
+    list_filter(itemset, lambda x, i: ((m >> (i - 1)) & 1) = 0) AS c
+  FROM (SELECT *, unnest(range(1, (1 << length) - 1)) AS m FROM g_sets WHERE length >= 2)),
+g_rules AS (
+  SELECT s.a AS antecedents, s.c AS consequents, s.support / ia.support AS confidence,
+    s.support / ia.support / ic.support AS lift
+  FROM g_splits s JOIN g_sets ia ON ia.itemset = s.a JOIN g_sets ic ON ic.itemset = s.c
+  WHERE s.support / ia.support / ic.support >= 0.1 AND s.support / ia.support >= 0.05),
+targets AS (SELECT DISTINCT target AS target_class FROM ctx),
+involved AS (
+  SELECT t.target_class, r.lift, r.confidence,
+    list_sort(list_filter(list_concat(r.antecedents, r.consequents), lambda x: x <> t.target_class)) AS others
+  FROM targets t JOIN g_rules r ON list_contains(r.antecedents, t.target_class)
+    OR list_contains(r.consequents, t.target_class)),
+best AS (
+  SELECT * FROM (SELECT *, array_to_string(others, ', ') AS partners,
+                   row_number() OVER (PARTITION BY target_class ORDER BY lift DESC, confidence DESC, len(others),
+                                      array_to_string(others, ', ')) AS rn FROM involved) WHERE rn = 1)
+SELECT t.target_class, coalesce(b.partners, 'N/A') AS partners, coalesce(b.lift, 0.0) AS lift,
+  coalesce(b.confidence, 0.0) AS confidence
+FROM targets t LEFT JOIN best b USING (target_class)"""

@@ -11,7 +11,9 @@ CASES = [
                             "hourly_occupancy", "basket_segments", "basket_dataset"]),
     (analysis, baskets_sql, ["segment_catalog", "product_classes", "recency_weights"]),
     (analysis, analysis_sql, ["filter_context", "context_summary", "basket_weights", "frequent_itemsets",
-                              "association_rules", "top_combos", "copurchased_classes"]),
+                              "association_rules", "top_combos", "copurchased_classes", "standin_item_vectors",
+                              "item_cosine", "partner_classes", "partner_products", "ranked_list",
+                              "holdout_metrics", "strongest_pairing"]),
     (baskets, forecasting_sql, ["read_ledger_positional", "clean_forecast_ledger", "clean_forecast_schedule"]),
     (forecasting, forecasting_sql, ["ledger_hour_revenue", "class_demand", "demand_summary",
                                     "daily_reported_revenue", "product_share", "expand_run_hours",
