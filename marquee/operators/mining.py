@@ -73,10 +73,14 @@ def frequent_itemsets(baskets: DataFrame, group: Sequence[str] = ("context_id",)
     group = list(group)
     collapsed = (baskets.where(F.col("weight") > 0)
                  .groupBy(*group, "items").agg(F.sum("weight").alias("w")))
-    totals = collapsed.groupBy(*group).agg(F.sum("w").alias("_total"))
     counted = (collapsed.select(*group, "w", F.explode(subsets("items", max_len)).alias("itemset"))
                .groupBy(*group, "itemset").agg(F.sum("w").alias("_w")))
-    return (counted.join(totals, group)
+    if group:
+        totals = collapsed.groupBy(*group).agg(F.sum("w").alias("_total"))
+        counted = counted.join(totals, group)
+    else:
+        counted = counted.withColumn("_total", collapsed.agg(F.sum("w")).scalar())
+    return (counted
             .withColumn("support", F.col("_w") / F.col("_total"))
             .where(F.col("support") >= F.lit(min_support))
             .select(*group, "itemset", F.size("itemset").alias("length"), "support"))

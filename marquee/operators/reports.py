@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 def score_histogram(scores: DataFrame, column: str, bins: int = 20) -> DataFrame:
     """Equal-width bins of a score column between its minimum and maximum (empty bins kept)."""
     values = scores.where(F.col(column).isNotNull()).select(F.col(column).alias("v"))
-    lo = values.agg(F.min("v")).scalar()
-    hi = values.agg(F.max("v")).scalar()
+    bounds = values.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     width = (hi - lo) / F.lit(float(bins))
     index = F.when(hi == lo, F.lit(1)).otherwise(
         F.least(F.floor((F.col("v") - lo) / width).cast("int") + 1, F.lit(bins)))
@@ -30,19 +30,21 @@ def score_density(scores: DataFrame, column: str, points: int = 200) -> DataFram
     """Gaussian kernel density on a fixed grid (Scott's bandwidth, s * n^(-1/5)).
 
     Each value emits its contribution to every grid point (a fixed number per
-    value), and contributions are summed per point: no join, no collect.
+    value), and contributions are summed per point: no join, no collect. The
+    statistics are one scalar subquery, evaluated once.
     """
     values = scores.where(F.col(column).isNotNull()).select(F.col(column).alias("v"))
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"),
-                       F.min("v").alias("lo"), F.max("v").alias("hi"),
-                       F.count_distinct("v").alias("distinct"))
-    n = stats.select("n").scalar()
-    h = stats.select(F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).scalar()
-    lo = stats.select("lo").scalar() - F.lit(3.0) * h
-    hi = stats.select("hi").scalar() + F.lit(3.0) * h
-    usable = stats.select("distinct").scalar() >= 2
+    stats = values.agg(F.struct(
+        F.count(F.lit(1)).alias("n"),
+        (F.stddev_samp("v") * F.pow(F.count(F.lit(1)).cast("double"), F.lit(-0.2))).alias("h"),
+        F.min("v").alias("lo"), F.max("v").alias("hi"),
+        F.count_distinct("v").alias("distinct"))).scalar()
+    n, h = stats["n"], stats["h"]
+    lo = stats["lo"] - F.lit(3.0) * h
+    hi = stats["hi"] + F.lit(3.0) * h
     step = (hi - lo) / F.lit(float(points - 1))
-    grid = values.where(usable).select("v", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+    grid = (values.where(stats["distinct"] >= 2)
+            .select("v", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")))
     x = lo + (F.col("point") - 1) * step
     z = (x - F.col("v")) / h
     kernel = F.exp(F.lit(-0.5) * z * z) / F.lit((2 * 3.141592653589793) ** 0.5)

@@ -199,8 +199,11 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decisions(ws: Workspace) -> DataFrame:
-    partners = _partners(ws)
-    return recommend.decision_table(partners, _products(ws, partners), ws.contexts, ws.status_of("train"))
+    if "_decision_table" not in ws.__dict__:
+        partners = _partners(ws)
+        table = recommend.decision_table(partners, _products(ws, partners), ws.contexts, ws.status_of("train"))
+        ws.__dict__["_decision_table"] = ws._keep(table)
+    return ws.__dict__["_decision_table"]
 
 
 def decision_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -226,9 +226,10 @@ class Workspace:
         p = self.rule_params
         everything = self.baskets_of("train").select(F.lit(0).cast("long").alias("context_id"),
                                                       "site", "timestamp")
-        weighted = mining.weighted_baskets(everything, self.contents, self.recency(recency), p.weight_cap)
-        sets = mining.frequent_itemsets(weighted, ["context_id"], p.min_support, p.max_len)
-        return mining.association_rules(sets, ["context_id"], p.min_confidence, min_lift).drop("context_id")
+        weighted = mining.weighted_baskets(everything, self.contents, self.recency(recency),
+                                           p.weight_cap).drop("context_id")
+        sets = mining.frequent_itemsets(weighted, [], p.min_support, p.max_len)
+        return mining.association_rules(sets, [], p.min_confidence, min_lift)
 
     # --- recommendation ---------------------------------------------------------------------------
     @cached_property
