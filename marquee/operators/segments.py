@@ -126,7 +126,8 @@ def filter_context(requests: DataFrame, baskets: DataFrame, segments: DataFrame,
     everything = broadcast_if_small(explode_values(ctx.where(F.col("n_dims") == 0).select("context_id"),
                                                    "folder", list(folders)))
     selected_all = baskets.select("folder", *BASKET).join(everything, "folder")
-    selection = selected_by_criteria.unionByName(selected_all.select("context_id", "folder", *BASKET))
+    selection = (selected_by_criteria.select("context_id", "folder", *BASKET)
+                 .unionByName(selected_all.select("context_id", "folder", *BASKET)))
 
     counts = selection.groupBy("context_id", "folder").agg(F.count(F.lit(1)).alias("baskets"))
     grid = explode_values(ctx.select("context_id"), "folder", list(folders))
@@ -212,7 +213,8 @@ def product_basket_counts(selection: DataFrame, items: DataFrame, classes: DataF
         "folder", *BASKET, F.col("item").alias("product"))
     counts = (selection.join(products, ["folder", *BASKET])
               .groupBy("context_id", "product").agg(F.count(F.lit(1)).alias("baskets")))
-    grid = explode_values(classes.select("product", "item_class"), "context_id", context_ids)
+    grid = (explode_values(classes.select("product", "item_class"), "context_id", context_ids)
+            .withColumn("context_id", F.col("context_id").cast("long")))
     return (grid.join(counts, ["context_id", "product"], "left")
             .select("context_id", "item_class", "product",
                     F.coalesce(F.col("baskets"), F.lit(0)).alias("baskets")))

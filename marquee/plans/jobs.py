@@ -129,7 +129,7 @@ def mine_context_rules_job(spark: SparkSession, data_dir: str, out_dir: str) ->
     ws.status_of("train").select("context_id", "status", "baskets").write.mode("overwrite") \
         .parquet(f"{out_dir}/status")
     return spark.read.parquet(f"{out_dir}/rules").select(
-        "context_id", "antecedents", "consequents", "support", "confidence", "lift", "leverage", "conviction")
+        F.col("context_id").cast("long").alias("context_id"), "antecedents", "consequents", "support", "confidence", "lift", "leverage", "conviction")
 
 
 def mine_context_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,8 @@ def recommend_for_context_job(spark: SparkSession, data_dir: str, out_dir: str)
     ws = _ws(spark, data_dir)
     flat = learned_recommendations(ws)
     flat.write.mode("overwrite").partitionBy("context_id").parquet(f"{out_dir}/recommendations")
-    written = spark.read.parquet(f"{out_dir}/recommendations")
+    written = spark.read.parquet(f"{out_dir}/recommendations").withColumn(
+        "context_id", F.col("context_id").cast("long"))
     partners = (written.where(F.col("partner_class").isNotNull())
                 .select("context_id", "target_class", "partner_class", "class_rank", "partner_support",
                         "partner_confidence", "partner_lift", "partner_class_score").distinct())
@@ -306,10 +307,14 @@ def tune_models(spark: SparkSession, data_dir: str, candidates: int = 10) -> Dat
     names, wide = _revenue_training(ws)
     params = ForecastParams()
     train, _ = _split(wide, params)
-    quarter = F.year("session_date") * 4 + F.quarter("session_date")
-    first = train.agg(F.min(quarter)).scalar()
-    folded = train.withColumn("fold", (quarter - first).cast("int"))
-    n_folds = folded.agg(F.max("fold") + 1).first()[0]
+    quarter = (F.year("session_date") * 4 + F.quarter("session_date") - 1).alias("_quarter")
+    present = bounded_values(train.select(quarter), "_quarter", 400)
+    if len(present) < 2:
+        raise ValueError("date-ordered cross-validation needs training dates in at least two quarters")
+    fold_of = F.create_map(*[x for i, q in enumerate(present) for x in (F.lit(q), F.lit(i))])
+    folded = train.withColumn("fold", fold_of[F.year("session_date") * 4 + F.quarter("session_date") - 1]
+                              .cast("int"))
+    n_folds = len(present)
     pipe = learn.regressor_pipeline(model_inputs(names), "revenue", learn.TreeParams())
     gbt = pipe.getStages()[-1]
     grid = ParamGridBuilder()
