@@ -319,3 +319,43 @@ best AS (
 SELECT t.target_class, coalesce(b.partners, 'N/A') AS partners, coalesce(b.lift, 0.0) AS lift,
   coalesce(b.confidence, 0.0) AS confidence
 FROM targets t LEFT JOIN best b USING (target_class)"""
+
+SEGMENT_RULES_SQL = f"""WITH {CONTEXT_CTE},
+catalog AS (
+  SELECT g.dimension, g.value FROM segments g JOIN baskets b USING (folder, site, timestamp)
+  WHERE g.folder = 'train' AND g.n > 0 GROUP BY g.dimension, g.value HAVING count(*) >= 10),
+in_seg AS (
+  SELECT w.context_id, g.dimension, g.value, w.items, w.weight FROM weighted w
+  JOIN segments g ON g.folder = 'train' AND g.site = w.site AND g.timestamp = w.timestamp AND g.n > 0
+  JOIN catalog c ON c.dimension = g.dimension AND c.value = g.value),
+big AS (
+  SELECT context_id, dimension, value FROM in_seg GROUP BY context_id, dimension, value
+  HAVING count(*) >= 10 AND sum(weight) >= 10),
+s_collapsed AS (
+  SELECT i.context_id, i.dimension, i.value, i.items, sum(i.weight) AS w
+  FROM in_seg i JOIN big USING (context_id, dimension, value) WHERE i.weight > 0
+  GROUP BY i.context_id, i.dimension, i.value, i.items),
+s_total AS (SELECT context_id, dimension, value, sum(w) AS total FROM s_collapsed
+            GROUP BY context_id, dimension, value),
+s_sub AS (
+  SELECT context_id, dimension, value, w, list_filter(items, lambda x, i: ((m >> (i - 1)) & 1) = 1) AS itemset
+  FROM (SELECT *, unnest(list_filter(range(1, 1 << len(items)), lambda m: bit_count(m) <= 2)) AS m
+        FROM s_collapsed)),
+s_sets AS (
+  SELECT s.context_id, s.dimension, s.value, s.itemset, sum(s.w) / max(t.total) AS support
+  FROM s_sub s JOIN s_total t USING (context_id, dimension, value)
+  GROUP BY s.context_id, s.dimension, s.value, s.itemset HAVING sum(s.w) / max(t.total) >= 0.01),
+s_pairs AS (
+  SELECT context_id, dimension, value, itemset[1] AS a, itemset[2] AS c, support FROM s_sets WHERE len(itemset) = 2
+  UNION ALL
+  SELECT context_id, dimension, value, itemset[2], itemset[1], support FROM s_sets WHERE len(itemset) = 2)
+SELECT p.context_id, p.dimension, p.value, p.a AS antecedent, p.c AS consequent, p.support,
+  p.support / sa.support AS confidence, p.support / sa.support / sc.support AS lift,
+  p.support - sa.support * sc.support AS leverage,
+  CASE WHEN p.support / sa.support < 1 THEN (1 - sc.support) / (1 - p.support / sa.support) END AS conviction
+FROM s_pairs p
+JOIN s_sets sa ON sa.context_id = p.context_id AND sa.dimension = p.dimension AND sa.value = p.value
+ AND sa.itemset = [p.a]
+JOIN s_sets sc ON sc.context_id = p.context_id AND sc.dimension = p.dimension AND sc.value = p.value
+ AND sc.itemset = [p.c]
+WHERE p.support / sa.support / sc.support >= 1.2 AND p.support / sa.support >= 0.05"""
