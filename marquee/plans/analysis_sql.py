@@ -359,3 +359,35 @@ JOIN s_sets sa ON sa.context_id = p.context_id AND sa.dimension = p.dimension AN
 JOIN s_sets sc ON sc.context_id = p.context_id AND sc.dimension = p.dimension AND sc.value = p.value
  AND sc.itemset = [p.c]
 WHERE p.support / sa.support / sc.support >= 1.2 AND p.support / sa.support >= 0.05"""
+
+MONTHLY_TREND_SQL = f"""WITH {CONTEXT_CTE}
+SELECT s.context_id, strftime(s.timestamp, '%Y-%m') AS month, count(*)::BIGINT AS baskets
+FROM selection s JOIN ctx USING (context_id)
+JOIN basket_items i ON i.folder = s.folder AND i.site = s.site AND i.timestamp = s.timestamp
+ AND i.level = 'class' AND i.item = ctx.target AND i.qty > 0
+WHERE s.folder = 'train' GROUP BY s.context_id, strftime(s.timestamp, '%Y-%m')"""
+
+_PRODUCT_COUNTS = f"""{CONTEXT_CTE},
+pclasses_all AS (
+  SELECT upper(product_name) AS product, arg_min(item_class, (timestamp, source_file, row_no)) AS item_class
+  FROM clean_sales WHERE folder = 'train' GROUP BY upper(product_name)),
+p_counts AS (
+  SELECT s.context_id, i.item AS product, count(*) AS baskets FROM selection s
+  JOIN basket_items i ON i.folder = s.folder AND i.site = s.site AND i.timestamp = s.timestamp
+   AND i.level = 'product' AND i.qty > 0
+  WHERE s.folder = 'train' GROUP BY s.context_id, i.item),
+p_grid AS (
+  SELECT ctx.context_id, p.item_class, p.product, coalesce(c.baskets, 0)::BIGINT AS baskets
+  FROM ctx, pclasses_all p LEFT JOIN p_counts c ON c.context_id = ctx.context_id AND c.product = p.product)"""
+
+TOP_PRODUCTS_IN_CLASS_SQL = f"""WITH {_PRODUCT_COUNTS}
+SELECT * FROM (SELECT context_id, item_class, product, baskets,
+                 CAST(row_number() OVER (PARTITION BY context_id, item_class ORDER BY baskets DESC, product)
+                      AS INTEGER) AS rank FROM p_grid)
+WHERE rank <= 10"""
+
+NORMALIZED_FREQUENCY_SQL = f"""WITH {_PRODUCT_COUNTS}
+SELECT context_id, item_class, product, baskets,
+  CASE WHEN max(baskets) OVER (PARTITION BY context_id, item_class) > 0
+       THEN baskets / max(baskets) OVER (PARTITION BY context_id, item_class) ELSE 0.0 END AS score
+FROM p_grid"""

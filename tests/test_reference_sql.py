@@ -13,7 +13,8 @@ CASES = [
     (analysis, analysis_sql, ["filter_context", "context_summary", "basket_weights", "frequent_itemsets",
                               "association_rules", "top_combos", "copurchased_classes", "standin_item_vectors",
                               "item_cosine", "partner_classes", "partner_products", "ranked_list",
-                              "holdout_metrics", "strongest_pairing", "segment_rules"]),
+                              "holdout_metrics", "strongest_pairing", "segment_rules", "monthly_trend",
+                              "top_products_in_class", "normalized_frequency"]),
     (baskets, forecasting_sql, ["read_ledger_positional", "clean_forecast_ledger", "clean_forecast_schedule"]),
     (forecasting, forecasting_sql, ["ledger_hour_revenue", "class_demand", "demand_summary",
                                     "daily_reported_revenue", "product_share", "expand_run_hours",
