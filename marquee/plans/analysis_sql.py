@@ -391,3 +391,15 @@ SELECT context_id, item_class, product, baskets,
   CASE WHEN max(baskets) OVER (PARTITION BY context_id, item_class) > 0
        THEN baskets / max(baskets) OVER (PARTITION BY context_id, item_class) ELSE 0.0 END AS score
 FROM p_grid"""
+
+SEGMENT_COMPOSITION_SQL = f"""WITH {CONTEXT_CTE},
+usable AS (
+  SELECT DISTINCT r.context_id, r.dimension, r.value FROM resolved r
+  LEFT JOIN unmatched u ON u.context_id = r.context_id AND u.folder = r.folder
+  WHERE r.folder = 'train' AND u.context_id IS NULL),
+shown AS (
+  SELECT s.context_id, g.dimension, g.value, count(*) AS baskets FROM selection s
+  JOIN segments g ON g.folder = s.folder AND g.site = s.site AND g.timestamp = s.timestamp AND g.n > 0
+  WHERE s.folder = 'train' GROUP BY s.context_id, g.dimension, g.value)
+SELECT u.context_id, u.dimension, u.value, coalesce(sh.baskets, 0)::BIGINT AS baskets
+FROM usable u LEFT JOIN shown sh USING (context_id, dimension, value)"""

@@ -14,7 +14,7 @@ CASES = [
                               "association_rules", "top_combos", "copurchased_classes", "standin_item_vectors",
                               "item_cosine", "partner_classes", "partner_products", "ranked_list",
                               "holdout_metrics", "strongest_pairing", "segment_rules", "monthly_trend",
-                              "top_products_in_class", "normalized_frequency"]),
+                              "top_products_in_class", "normalized_frequency", "segment_composition"]),
     (baskets, forecasting_sql, ["read_ledger_positional", "clean_forecast_ledger", "clean_forecast_schedule"]),
     (forecasting, forecasting_sql, ["ledger_hour_revenue", "class_demand", "demand_summary",
                                     "daily_reported_revenue", "product_share", "expand_run_hours",
