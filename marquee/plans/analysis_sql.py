@@ -403,3 +403,11 @@ shown AS (
   WHERE s.folder = 'train' GROUP BY s.context_id, g.dimension, g.value)
 SELECT u.context_id, u.dimension, u.value, coalesce(sh.baskets, 0)::BIGINT AS baskets
 FROM usable u LEFT JOIN shown sh USING (context_id, dimension, value)"""
+
+INTERACTIONS_SQL = f"""WITH {RECOMMEND_CTE}
+SELECT s.context_id, i.level, s.site, s.timestamp, i.item, i.qty * coalesce(r.recency, 1.0) AS rating
+FROM selection s
+JOIN basket_items i ON i.folder = 'train' AND i.site = s.site AND i.timestamp = s.timestamp AND i.qty > 0
+ AND (i.level = 'class' OR i.item IN (SELECT product FROM pclasses))
+LEFT JOIN recency r ON r.site = s.site AND r.timestamp = s.timestamp
+WHERE s.folder = 'train'"""

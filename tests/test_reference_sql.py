@@ -3,7 +3,7 @@
 import pytest
 
 from compare import compare
-from marquee.plans import analysis, analysis_sql, baskets, baskets_sql, forecasting, forecasting_sql
+from marquee.plans import analysis, analysis_sql, baskets, baskets_sql, forecasting, forecasting_sql, learning
 
 CASES = [
     (baskets, baskets_sql, ["discover_workbooks", "read_sales_ledger", "impute_prices", "clean_sales_lines",
@@ -15,6 +15,7 @@ CASES = [
                               "item_cosine", "partner_classes", "partner_products", "ranked_list",
                               "holdout_metrics", "strongest_pairing", "segment_rules", "monthly_trend",
                               "top_products_in_class", "normalized_frequency", "segment_composition"]),
+    (learning, analysis_sql, ["interactions"]),
     (baskets, forecasting_sql, ["read_ledger_positional", "clean_forecast_ledger", "clean_forecast_schedule"]),
     (forecasting, forecasting_sql, ["ledger_hour_revenue", "class_demand", "demand_summary",
                                     "daily_reported_revenue", "product_share", "expand_run_hours",
