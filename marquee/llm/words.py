@@ -65,18 +65,21 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes), np.searchsorted(begins, bounds)
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The distinct two-word shingles of each text as sorted 64-bit hashes.
+def shingle_lists(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The two-word shingles of each text as 64-bit hashes, in order and with repeats.
 
     A text of one word has that word as its only shingle; a text without words has none.
     """
     words, bounds = hash_words(texts)
-    pairs = mix(words[:-1] * _BASE + words[1:]).view(np.int64)
+    pairs = mix(words[:-1] * _BASE + words[1:])
     for first, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        if end - first == 1:
-            yield mix(words[first:end] + np.uint64(1)).view(np.int64)
-        else:
-            yield np.unique(pairs[first:max(first, end - 1)])
+        yield mix(words[first:end] + np.uint64(1)) if end - first == 1 else pairs[first:max(first, end - 1)]
+
+
+def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The distinct two-word shingles of each text as sorted signed hashes."""
+    for shingles in shingle_lists(texts):
+        yield np.unique(shingles.view(np.int64))
 
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
