@@ -121,9 +121,15 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .filter(SIMILAR).select("a", "b"))
 
 
-def _leader_pairs(lists: DataFrame) -> DataFrame:
-    led = with_group_keeper(lists, "value", "doc_id", "leader", "members")
-    return led.filter("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
+def _with_leaders(lists: DataFrame) -> DataFrame:
+    """``value, doc_id, leader`` for the lists of several classes.
+
+    A list's leader is its first class by a hash of both, so a class that is in several
+    lists meets as many leaders.
+    """
+    tickets = lists.withColumn("ticket", F.struct(F.xxhash64("value", "doc_id").alias("draw"), "doc_id"))
+    return (with_group_keeper(tickets, "value", "ticket", "first", "members").filter("members > 1")
+            .select("value", "doc_id", F.col("first.doc_id").alias("leader")))
 
 
 def _pairs_across(lists: DataFrame, components: DataFrame) -> DataFrame:
@@ -153,11 +159,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     classes = written(
         sketches.filter("n_shingles > 0").groupBy("set_key")
         .agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first")).select("set_key", "first.*"), "classes")
-    lists = written(rare_value_lists(classes), "lists")
+    lists = written(_with_leaders(written(rare_value_lists(classes), "lists")), "led_lists")
 
-    compared = written(_leader_pairs(lists), "compared")
+    compared = written(
+        lists.filter("doc_id != leader")
+        .select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct(), "compared")
     sets = written(_texts(documents).join(lists.select("doc_id").distinct(), "doc_id", "left_semi")
-                   .mapInArrow(_full_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "sets")
+                   .mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "sets")
     links = written(confirmed_links(written(likely_pairs(compared, classes), "likely"), sets), "links")
     components = connected_components(links)
 
