@@ -12,6 +12,7 @@ from marquee.llm.mixing import mixed_sources
 from marquee.llm.near_dedup import near_duplicates
 from marquee.llm.packing import VOCABULARY_FILE, packed_sequences
 from marquee.llm.tables import load, written
+from marquee.llm.toxicity import is_held_out, toxicity_scores, train
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -19,6 +20,12 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(written(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(*docs.columns)
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave out documents that the classifier takes for toxic."""
+    model = train(docs, load(spark, sf_dir, "labels").filter(~is_held_out()))
+    return _without(docs, toxicity_scores(docs, model).filter("predicted = 1"))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
     return _without(docs, exact_duplicates(docs).filter("not kept"))
@@ -42,6 +49,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("exact dedup", drop_exact_copies),
     ("near dedup", drop_near_copies),
     ("source mix", mix_sources),

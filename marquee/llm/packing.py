@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -38,60 +39,46 @@ CLOSING_ID = 1
 
 # The vocabulary's own rule for cutting text before merges.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-# Up to this code point lower-casing and composing work letter by letter.
-LAST_SIMPLE = "ɏ"
-# White space to Python but not to the vocabulary's rule, and the mark of a special token.
-UNSAFE = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
+# Texts that are left to the library as a whole: letters that do not change case or compose one
+# by one, white space that only Python takes for it, and the mark of a special token.
+SPECIAL = regex.compile(r"[^\x00-\x1b\x20-\u024f]|<\|")
 
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
-class WordEncoder:
-    """Token ids of texts as little-endian 32-bit numbers, each word encoded once.
+class PieceEncoder:
+    """Token ids of texts as little-endian 32-bit numbers, each piece of text encoded once.
 
-    The vocabulary never merges across white space, so the ids of a text are those
-    of its words in a row. Words are remembered up to ``remember`` of them.
+    The vocabulary merges only within the pieces that its rule cuts, so the ids of a text
+    are those of its pieces in a row. Up to ``remember`` pieces are kept between batches.
     """
 
-    def __init__(self, vocabulary: str, remember: int = 400_000):
+    def __init__(self, vocabulary: str, remember: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.remember = remember
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.words) > self.remember:
-            self.words.clear()
-        if len(self.pieces) > self.remember:
-            self.pieces.clear()
-        new = [word for word in words if word not in self.words]
-        simple = {word: PIECES.findall(word.lower()) for word in new if max(word) <= LAST_SIMPLE}
-        pieces = list({piece for parts in simple.values() for piece in parts if piece not in self.pieces})
-        self.pieces.update(zip(pieces, self._encode(pieces)))
-        self.words.update((word, b"".join([self.pieces[piece] for piece in parts])) for word, parts in simple.items())
-        rest = [word for word in new if word not in simple]
-        self.words.update(zip(rest, self._encode(rest)))
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, in order."""
-        split = [None if any(mark in text for mark in UNSAFE) else text.split() for text in texts]
-        wanted: set[str] = set()
-        for words in split:
-            wanted.update(words or ())
-        self._learn(wanted)
-        for text, words in zip(texts, split):
-            yield self._encode([text])[0] if words is None else b"".join(map(self.words.__getitem__, words))
+        cut = [None if SPECIAL.search(text) else PIECES.findall(text.lower()) for text in texts]
+        new = list({piece for pieces in cut for piece in pieces or ()} - self.known.keys())
+        if len(self.known) + len(new) > self.remember:
+            self.known.clear()
+            new = list({piece for pieces in cut for piece in pieces or ()})
+        self.known.update(zip(new, self._encode(new)))
+        for text, pieces in zip(texts, cut):
+            yield self._encode([text])[0] if pieces is None else b"".join(map(self.known.__getitem__, pieces))
 
 
 def _tokenise(vocabulary: str, closing: int, most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
+        encoder = PieceEncoder(vocabulary)
         end = np.array([closing], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 500):
