@@ -20,6 +20,7 @@ import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,7 @@ class PieceEncoder:
     are those of its pieces in a row. Up to ``remember`` pieces are kept between batches.
     """
 
-    def __init__(self, vocabulary: str, remember: int = 500_000):
+    def __init__(self, vocabulary: str, remember: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -76,9 +77,15 @@ class PieceEncoder:
             yield self._encode([text])[0] if pieces is None else b"".join(map(self.known.__getitem__, pieces))
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(vocabulary: str) -> PieceEncoder:
+    """The encoder of this process; its pieces stay known from one task to the next."""
+    return PieceEncoder(vocabulary)
+
+
 def _tokenise(vocabulary: str, closing: int, most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(vocabulary)
+        encoder = piece_encoder(vocabulary)
         end = np.array([closing], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 500):

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.packing import CLOSING_ID, SEQUENCE_TOKENS, VOCABULARY_FILE, PieceEncoder
+from marquee.llm.packing import CLOSING_ID, SEQUENCE_TOKENS, VOCABULARY_FILE, piece_encoder
 from marquee.llm.tables import load, written
 from marquee.llm.words import mix
 
@@ -66,7 +66,7 @@ def _cut(vocabulary: str, length: int) -> Callable[[Iterator[pa.RecordBatch]], I
         from pyspark import TaskContext
 
         part, number = TaskContext.get().partitionId(), 0
-        encoder, waiting = PieceEncoder(vocabulary), b""
+        encoder, waiting = piece_encoder(vocabulary), b""
         end = np.array([CLOSING_ID], "<u2").tobytes()
 
         def rows(sequences: list[bytes]) -> pa.RecordBatch:
@@ -108,17 +108,16 @@ def in_training_order(sequences: DataFrame, key: int = ORDER_KEY) -> DataFrame:
     """
     counts = sequences.groupBy("part").count().orderBy("part").collect()
     total = sum(row["count"] for row in counts)
-    before = np.cumsum([0, *(row["count"] for row in counts)]).tolist()
-    firsts = sequences.sparkSession.createDataFrame(
-        [(row.part, first) for row, first in zip(counts, before)], "part int, first long")
+    before = np.zeros(max((row.part for row in counts), default=0) + 1, np.int64)
+    before[[row.part for row in counts]] = np.cumsum([0, *(row["count"] for row in counts)])[:-1]
 
-    @F.pandas_udf("long")
-    def slot(numbers: pd.Series) -> pd.Series:
-        return pd.Series(permuted(numbers.to_numpy(), total, key))
+    @F.pandas_udf("sequence long, slot long")
+    def placed(parts: pd.Series, numbers: pd.Series) -> pd.DataFrame:
+        numbers = before[parts.to_numpy()] + numbers.to_numpy()
+        return pd.DataFrame({"sequence": numbers, "slot": permuted(numbers, total, key)})
 
-    numbered = sequences.join(firsts, "part").withColumn("sequence", F.col("first") + F.col("number"))
-    return (numbered.withColumn("slot", slot("sequence"))
-            .select("slot", F.expr(f"slot div {SHARD_SEQUENCES}").alias("shard"), "sequence", "tokens")
+    return (sequences.withColumn("place", placed("part", "number"))
+            .select("place.slot", F.expr(f"place.slot div {SHARD_SEQUENCES}").alias("shard"), "place.sequence", "tokens")
             .repartitionByRange("slot").sortWithinPartitions("slot"))
 
 

@@ -27,7 +27,7 @@ def brute_force(texts, chosen, i):
 
 
 def test_losses_equal_exact_counts_and_separate_domains(spark):
-    texts = [" ".join(words(i, 80, 60 if i % 2 else 90)) for i in range(60)] + [None, "", " \n", "One", " ".join(words(1, 50_000, 50))]
+    texts = [" ".join(words(i, 80, 60 if i % 2 else 600)) for i in range(60)] + [None, "", " \n", "One", " ".join(f"z{word}" for word in words(1, 50_000, 50))]
     chosen = list(range(1, 50, 2))
     examples = spark.createDataFrame([(k,) for k in [*chosen, 1, None]], "doc_id long")
     got = {r.doc_id: r for r in cross_entropy_difference(documents(spark, texts).withColumnRenamed("lang", "score"), examples).collect()}

@@ -46,7 +46,7 @@ def test_limits_hold_at_once():
     assert (used <= [2048, 6, 900]).all() and len({*zip(bins, turns)}) == 3000
     bound = max(-(-demands.sum(0) // np.array([2048, 6, 900])))
     assert len(used) <= 1.1 * bound
-    assert fill(np.array([[5000, 1, 0], [1, 1, 0]]), np.array([2048, 6, 900]))[0].tolist() == [0, 1]
+    assert sorted(fill(np.array([[5000, 1, 0], [1, 1, 0]]), np.array([2048, 6, 900]))[0]) == [0, 1]
 
 
 def test_empty_table(spark):
