@@ -16,8 +16,8 @@ def day_first_date(c: Column) -> Column:
 
 
 def whole_hour(c: Column) -> Column:
-    """The number in an hour cell, truncated; null when it is not a number."""
-    return F.floor(c.try_cast("double")).cast("int")
+    """The number in an hour cell, truncated; null when it is not a number or too large for one."""
+    return F.floor(c.try_cast("double")).try_cast("int")
 
 
 def at_hour(date_col: Column, hour_col: Column) -> Column:

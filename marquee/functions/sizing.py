@@ -1,22 +1,15 @@
-"""Size-checked broadcasting and bounded driver-side lists."""
+"""Bounded driver-side lists."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension table may have and still be broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
+# Values a vocabulary may have and still be listed by the driver.
+LISTED_VALUES = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when its row count is within ``max_rows``; otherwise leave
-    the join to the planner (sort-merge with adaptive skew splitting)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def bounded_values(df: DataFrame, column: str, max_values: int = BROADCAST_ROW_LIMIT) -> list:
+def bounded_values(df: DataFrame, column: str, max_values: int = LISTED_VALUES) -> list:
     """Distinct values of a small vocabulary column (request ids, feature names).
 
     Fails instead of pulling an unbounded list to the driver.

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.sizing import broadcast_if_small
 
 from marquee.functions.dates import day_first_date, monday_zero_weekday
 from marquee.functions.numeric import cents, dollars, r2_score, round_half_even
@@ -337,7 +336,7 @@ def stock_plan(totals: DataFrame, shares: DataFrame) -> DataFrame:
     """Class totals split into per-product quantities by share, each rounded half-even on its own."""
     q = round_half_even(F.col("percentage") / F.lit(100.0) * F.col("class_total")).cast("long")
     joined = (totals.select("site", "item_class", F.col("units").alias("class_total"))
-              .join(broadcast_if_small(shares.select("item_class", "product_name", "percentage")), "item_class")
+              .join(shares.select("item_class", "product_name", "percentage"), "item_class")
               .withColumn("quantity", q))
     order = Window.partitionBy("site", "item_class").orderBy(F.desc("quantity"), F.asc("product_name"))
     return joined.withColumn("rank", F.row_number().over(order)).select(

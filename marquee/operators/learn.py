@@ -87,22 +87,22 @@ def als_factors(spark: SparkSession, interactions: DataFrame, context_keys: Data
                 params: AlsParams = AlsParams(), workers: int = 4) -> DataFrame:
     """Item factors per context and level from implicit ALS (baskets are users).
 
-    ``context_keys`` has context_id and context_key (criteria and data version);
-    each model is saved under ``store/<key>/<level>`` with its item list and
-    reused when already there.
+    ``context_keys`` has context_id and context_key (criteria and data version).
+    Contexts with equal criteria share a model: it is fitted once, saved under
+    ``store/<key>/<level>`` without a context, and reused when already there.
     """
     ids = item_ids(interactions)
     rated = basket_ids(interactions).join(ids, ["level", "item"])
     versions = content_version(interactions, ["site", "timestamp", "item", "rating"], ["context_id", "level"])
-    jobs = [(r["context_id"], r["level"], stable_key(r["context_key"], r["version"], asdict(params)))
-            for r in versions.join(context_keys, "context_id").collect()]
+    wanted = [(r["context_id"], r["level"], stable_key("shared", r["context_key"], r["version"], asdict(params)))
+              for r in versions.join(context_keys, "context_id").collect()]
+    jobs = {(level, key): context_id for context_id, level, key in wanted}
     rated = rated.select("context_id", "level", "user", "item_id", "item", "rating").persist()
 
     def run(job):
-        context_id, level, key = job
+        (level, key), context_id = job
         path = f"{store}/{key}/{level}"
-        done = read_if_exists(spark, f"{path}/factors")
-        if done is not None:
+        if read_if_exists(spark, f"{path}/factors") is not None:
             return f"{path}/factors"
         part = rated.where((F.col("context_id") == context_id) & (F.col("level") == level))
         rank = params.class_rank if level == "class" else params.product_rank
@@ -110,20 +110,20 @@ def als_factors(spark: SparkSession, interactions: DataFrame, context_keys: Data
         model.write().overwrite().save(f"{path}/model")
         names = part.select("item_id", "item").distinct()
         (model.itemFactors.withColumnRenamed("id", "item_id").join(names, "item_id")
-         .select(F.lit(context_id).cast("long").alias("context_id"), F.lit(level).alias("level"), "item",
-                 F.col("features").alias("factors"))
+         .select(F.lit(key).alias("model_key"), F.lit(level).alias("level"), "item", F.col("features").alias("factors"))
          .write.mode("overwrite").parquet(f"{path}/factors"))
         return f"{path}/factors"
 
     try:
         with ThreadPoolExecutor(max_workers=workers) as pool:
-            paths = list(pool.map(run, jobs))
+            paths = list(pool.map(run, jobs.items()))
     finally:
         rated.unpersist()
-    schema = "context_id bigint, level string, item string, factors array<float>"
     if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+        return spark.createDataFrame([], "context_id bigint, level string, item string, factors array<float>")
+    factors = spark.read.schema("model_key string, level string, item string, factors array<float>").parquet(*paths)
+    contexts = spark.createDataFrame(wanted, "context_id bigint, level string, model_key string")
+    return contexts.join(factors, ["model_key", "level"]).select("context_id", "level", "item", "factors")
 
 
 def factor_vectors(factors: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ def segment_rules(weighted: DataFrame, train_segments: DataFrame, catalog: DataF
     (weight-0 ones included) and total weight of at least the same number.
     """
     seg = (train_segments.where(F.col("n") > 0)
-           .join(F.broadcast(catalog.select("dimension", "value")), ["dimension", "value"])
+           .join(catalog.select("dimension", "value"), ["dimension", "value"])
            .select(*BASKET, "dimension", "value"))
     in_segment = weighted.join(seg, BASKET)
     group = ["context_id", "dimension", "value"]
@@ -174,7 +174,7 @@ def strongest_pairing(rules: DataFrame, targets: DataFrame) -> DataFrame:
     ``rules`` is one rule set (no context column); ``targets`` has column target_class.
     """
     involved = (rules.withColumn("target_class", F.explode(F.array_union("antecedents", "consequents")))
-                .join(F.broadcast(targets), "target_class")
+                .join(targets, "target_class")
                 .withColumn("_others", F.array_sort(F.array_remove(
                     F.array_union("antecedents", "consequents"), F.col("target_class"))))
                 .withColumn("partners", F.array_join("_others", ", ")))

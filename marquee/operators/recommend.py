@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.sizing import broadcast_if_small
 
 from marquee.functions.vectors import cosine, mean_vector
 from marquee.settings import SLOT_NAMES, RecParams
@@ -23,7 +22,7 @@ BASKET = ["site", "timestamp"]
 def interactions(selection: DataFrame, train_items: DataFrame, recency: DataFrame,
                  classes: DataFrame) -> DataFrame:
     """Recency-weighted units of each class and classed product in each selected training basket."""
-    classed = broadcast_if_small(classes.select(F.col("product").alias("item"), F.lit("product").alias("level")))
+    classed = classes.select(F.col("product").alias("item"), F.lit("product").alias("level"))
     items = train_items.where(F.col("qty") > 0)
     kept = (items.where(F.col("level") == "class")
             .unionByName(items.where(F.col("level") == "product").join(classed, ["level", "item"], "left_semi")))
@@ -45,7 +44,7 @@ def slot_flags(train_segments: DataFrame) -> DataFrame:
 def standin_item_vectors(selection: DataFrame, train_items: DataFrame, train_segments: DataFrame,
                          classes: DataFrame) -> DataFrame:
     """Per context, level and item: selected baskets holding the item, counted by slot in show."""
-    classed = broadcast_if_small(classes.select(F.col("product").alias("item"), F.lit("product").alias("level")))
+    classed = classes.select(F.col("product").alias("item"), F.lit("product").alias("level"))
     items = train_items.where(F.col("qty") > 0)
     kept = (items.where(F.col("level") == "class")
             .unionByName(items.where(F.col("level") == "product").join(classed, ["level", "item"], "left_semi"))
@@ -76,7 +75,7 @@ def similar_items(cosines: DataFrame, k: int = 40) -> DataFrame:
 
 def partner_candidates(rules: DataFrame, ctx: DataFrame) -> DataFrame:
     """The strongest rule per (context, partner) among rules holding the context's target."""
-    with_target = (rules.join(F.broadcast(ctx.select("context_id", F.col("target").alias("target_class"))),
+    with_target = (rules.join(ctx.select("context_id", F.col("target").alias("target_class")),
                               "context_id")
                    .where(F.array_contains("antecedents", F.col("target_class"))
                           | F.array_contains("consequents", F.col("target_class"))))
@@ -127,8 +126,8 @@ def partner_classes(rules: DataFrame, ctx: DataFrame, vectors: DataFrame,
 def target_profiles(vectors: DataFrame, ctx: DataFrame, classes: DataFrame) -> DataFrame:
     """Per context: the entry-wise mean vector of the target class's products that have a vector."""
     prod = vectors.where(F.col("level") == "product").select("context_id", F.col("item").alias("product"), "vector")
-    of_target = (prod.join(broadcast_if_small(classes.select("product", "item_class")), "product")
-                 .join(F.broadcast(ctx.select("context_id", F.col("target").alias("item_class"))),
+    of_target = (prod.join(classes.select("product", "item_class"), "product")
+                 .join(ctx.select("context_id", F.col("target").alias("item_class")),
                        ["context_id", "item_class"]))
     return mean_vector(of_target, ["context_id"], "vector", "profile")
 
@@ -137,7 +136,7 @@ def product_cosines(partners: DataFrame, vectors: DataFrame, ctx: DataFrame, cla
     """Cosine between the target profile and every product (with a vector) of each chosen partner."""
     prod = vectors.where(F.col("level") == "product").select("context_id", F.col("item").alias("product"), "vector")
     cand = (partners.select("context_id", "partner_class")
-            .join(broadcast_if_small(classes.select("product", F.col("item_class").alias("partner_class"))),
+            .join(classes.select("product", F.col("item_class").alias("partner_class")),
                   "partner_class")
             .join(prod, ["context_id", "product"]))
     return (cand.join(target_profiles(vectors, ctx, classes), "context_id")
@@ -163,7 +162,7 @@ def hybrid_product_rank(partners: DataFrame, vectors: DataFrame, ctx: DataFrame,
     best = Window.partitionBy("context_id", "partner_class").orderBy(F.desc("sku_cosine"), F.asc("product"))
     cos = cos.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= keep).drop("_r")
     cand = (partners.select("context_id", "partner_class")
-            .join(broadcast_if_small(classes.select("product", F.col("item_class").alias("partner_class"))),
+            .join(classes.select("product", F.col("item_class").alias("partner_class")),
                   "partner_class"))
     freq = frequency.select("context_id", "product", F.col("score").alias("frequency_score"))
     a = params.hybrid_alpha

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.numeric import safe_ratio
-from marquee.functions.sizing import broadcast_if_small, explode_values
+from marquee.functions.sizing import explode_values
 from marquee.functions.text import strip
 from marquee.settings import BASKET_CLASSES, DAYS_PER_MONTH, FOLDERS, RECENCY_TIERS
 
@@ -113,18 +113,18 @@ def filter_context(requests: DataFrame, baskets: DataFrame, segments: DataFrame,
                      .select("context_id", "folder").distinct())
     usable = (resolution.where(F.col("value").isNotNull())
               .join(unmatched_ctx, ["context_id", "folder"], "left_anti"))
-    wanted = broadcast_if_small(usable.select("context_id", "folder", "dimension", "value").distinct())
+    wanted = usable.select("context_id", "folder", "dimension", "value").distinct()
     with_dims = ctx.select("context_id", "n_dims")
     matched = (segments.where(F.col("n") > 0)
                .join(wanted, ["folder", "dimension", "value"])
                .groupBy("context_id", "folder", *BASKET)
                .agg(F.count_distinct("dimension").alias("_dims"))
-               .join(F.broadcast(with_dims), "context_id")
+               .join(with_dims, "context_id")
                .where(F.col("_dims") == F.col("n_dims"))
                .select("context_id", "folder", *BASKET))
     selected_by_criteria = matched.join(baskets.select("folder", *BASKET), ["folder", *BASKET], "left_semi")
-    everything = broadcast_if_small(explode_values(ctx.where(F.col("n_dims") == 0).select("context_id"),
-                                                   "folder", list(folders)))
+    everything = explode_values(ctx.where(F.col("n_dims") == 0).select("context_id"),
+                                                   "folder", list(folders))
     selected_all = baskets.select("folder", *BASKET).join(everything, "folder")
     selection = (selected_by_criteria.select("context_id", "folder", *BASKET)
                  .unionByName(selected_all.select("context_id", "folder", *BASKET)))
@@ -143,7 +143,7 @@ def filter_context(requests: DataFrame, baskets: DataFrame, segments: DataFrame,
 
 def target_quantities(selection: DataFrame, ctx: DataFrame, items: DataFrame) -> DataFrame:
     """Selected baskets with the context's target-class quantity (0 when absent)."""
-    targets = F.broadcast(ctx.select("context_id", "target"))
+    targets = ctx.select("context_id", "target")
     class_items = items.where(F.col("level") == "class").select(
         "folder", *BASKET, F.col("item").alias("target"), F.col("qty").alias("target_qty"))
     return (selection.join(targets, "context_id")

@@ -135,7 +135,8 @@ def materialize_contexts_job(spark: SparkSession, data_dir: str, store: str) ->
     failed: list = []
     if todo_ids:
         chosen = F.col("context_id").isin(todo_ids)
-        k = keys.where(chosen)
+        # Contexts with equal criteria share a key; one of them stands for all.
+        k = keys.where(chosen).groupBy("context_key").agg(F.min("context_id").alias("context_id"))
         rules = ws.rules.where(chosen).join(k, "context_id")
         seg_rules = ws.segment_rules.where(chosen).join(k, "context_id")
         combos = mining.top_combos(ws.rules.where(chosen), 10).join(k, "context_id")
