@@ -112,8 +112,14 @@ def likely_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return estimate.filter(F.col("hits") * SKETCH_SIZE >= LEAST_IN_UNION * F.size("union_sketch")).select("a", "b")
 
 
-def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those pairs ``a, b`` whose full sets have a similarity of at least 0.8."""
+def confirmed_links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Those pairs ``a, b`` whose full sets have a similarity of at least 0.8.
+
+    Only the documents that occur in ``pairs`` are read again and give their sets.
+    """
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = written(_texts(documents).join(asked, "doc_id", "left_semi")
+                   .mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "sets")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .select("a", "b", F.size("a_set").alias("a_size"), F.size("b_set").alias("b_size"),
@@ -164,15 +170,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     compared = written(
         lists.filter("doc_id != leader")
         .select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct(), "compared")
-    sets = written(_texts(documents).join(lists.select("doc_id").distinct(), "doc_id", "left_semi")
-                   .mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "sets")
-    links = written(confirmed_links(written(likely_pairs(compared, classes), "likely"), sets), "links")
+    links = written(confirmed_links(written(likely_pairs(compared, classes), "likely"), documents), "links")
     components = connected_components(links)
 
     rest = _pairs_across(lists, components).join(compared, ["a", "b"], "left_anti")
-    more = written(confirmed_links(written(likely_pairs(rest, classes), "likely"), sets), "links")
-    if not more.isEmpty():
-        components = connected_components(links.union(more))
+    likely = written(likely_pairs(rest, classes), "likely")
+    if not likely.isEmpty():
+        components = connected_components(links.union(written(confirmed_links(likely, documents), "links")))
 
     groups = classes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))
