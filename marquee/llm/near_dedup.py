@@ -8,10 +8,13 @@ similarity of their sets is at least 0.8. The steps:
 2. Inverted lists hold, for each retained value, the classes whose sketch has it.
    A class enters only the lists of its rarest values: sketches that agree in
    ``LEAST_SHARED`` values must meet in one of those, so frequent shingles need no list.
-3. In each list every class is compared with one leader; links join classes into
-   components. Where a list still spans several components, its classes outside the
-   largest are compared with all the others. So no link is lost, while a group of many
-   near copies costs one comparison each instead of one for every pair.
+3. In each list every class is compared with one leader, the class with the most
+   widespread values: the text that the others were probably copied from. Links join
+   classes into components. Where a list still spans several components, links between
+   them are sought: in short lists among all pairs; in long ones first with a leader
+   chosen by full sets, then among pairs that share one of the rare shingles which
+   similar sets must share. So no link is lost, while a group of many near copies costs
+   about two comparisons each.
 4. The sketch of a pair's union estimates its similarity; what could reach the
    threshold is confirmed on the full sets.
 
@@ -31,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.components import connected_components
+from marquee.llm.components import connected_components, partial_components
 from marquee.llm.tables import load, with_group_keeper, written
 from marquee.llm.words import shingle_sets, slices
 
@@ -40,6 +43,8 @@ SKETCH_SIZE = 32
 LEAST_SHARED = 14
 # Similar sets have at least so many of the union sketch's values in common.
 LEAST_IN_UNION = 13
+# Lists up to this length are compared pair by pair, longer ones by rare shingles.
+SHORT_LIST = 16
 SIMILAR = "100 * shared >= 80 * (a_size + b_size - shared)"
 
 
@@ -79,24 +84,26 @@ def set_sketches(documents: DataFrame) -> DataFrame:
 
 
 def rare_value_lists(classes: DataFrame) -> DataFrame:
-    """``value, doc_id``: each class under those of its retained values that similar classes must share.
+    """``value, doc_id, spread``: each class under those of its retained values that similar classes must share.
 
     Two sketches with ``t`` common values, both ordered from rare to frequent, have one
     of them among the first ``size - t + 1``. A set small enough that every similar set
     is retained whole shares four fifths of itself at least. Values of one class only
-    take places in that order but need no list.
+    take places in that order but need no list. ``spread`` is larger for a class whose
+    values many others have.
     """
     retained = classes.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
     frequency = written(retained.groupBy("value").agg(F.count("*").alias("uses")).filter("uses > 1"), "frequency")
     shared = (retained.join(frequency, "value").groupBy("doc_id", "n_shingles")
-              .agg(F.array_sort(F.collect_list(F.struct("uses", "value"))).alias("values")))
+              .agg(F.array_sort(F.collect_list(F.struct("uses", "value"))).alias("values"),
+                   F.round(F.sum(F.log2("uses")), 3).alias("spread")))
     size = F.least("n_shingles", F.lit(SKETCH_SIZE))
     whole = F.col("n_shingles") * 10 <= 8 * SKETCH_SIZE
     least = F.when(whole, F.ceil(F.col("n_shingles") * 4 / 5)).otherwise(LEAST_SHARED)
     places = size - least + 1 - (size - F.size("values"))
     return (shared.filter(places > 0)
-            .select("doc_id", F.explode(F.slice("values", F.lit(1), places.cast("int"))).alias("entry"))
-            .select("entry.value", "doc_id"))
+            .select("doc_id", "spread", F.explode(F.slice("values", F.lit(1), places.cast("int"))).alias("entry"))
+            .select("entry.value", "doc_id", "spread"))
 
 
 def likely_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -112,14 +119,19 @@ def likely_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return estimate.filter(F.col("hits") * SKETCH_SIZE >= LEAST_IN_UNION * F.size("union_sketch")).select("a", "b")
 
 
+def _sets_of(asked: DataFrame, documents: DataFrame) -> DataFrame:
+    """``doc_id, shingles`` of the documents in ``asked``."""
+    return written(_texts(documents).join(asked, "doc_id", "left_semi")
+                   .mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "sets")
+
+
 def confirmed_links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Those pairs ``a, b`` whose full sets have a similarity of at least 0.8.
 
     Only the documents that occur in ``pairs`` are read again and give their sets.
     """
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = written(_texts(documents).join(asked, "doc_id", "left_semi")
-                   .mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "sets")
+    sets = _sets_of(asked, documents)
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .select("a", "b", F.size("a_set").alias("a_size"), F.size("b_set").alias("b_size"),
@@ -128,31 +140,87 @@ def confirmed_links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _with_leaders(lists: DataFrame) -> DataFrame:
-    """``value, doc_id, leader`` for the lists of several classes.
-
-    A list's leader is its first class by a hash of both, so a class that is in several
-    lists meets as many leaders.
-    """
-    tickets = lists.withColumn("ticket", F.struct(F.xxhash64("value", "doc_id").alias("draw"), "doc_id"))
+    """``value, doc_id, leader, members`` for the lists of several classes."""
+    tickets = lists.select("value", "doc_id", F.struct("spread", "doc_id").alias("ticket"))
     return (with_group_keeper(tickets, "value", "ticket", "first", "members").filter("members > 1")
-            .select("value", "doc_id", F.col("first.doc_id").alias("leader")))
+            .select("value", "doc_id", F.col("first.doc_id").alias("leader"), "members"))
+
 
+def _pairs_in_short_lists(members: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of different components that share a short list."""
+    short = members.filter(F.col("members") <= SHORT_LIST).select("value", "doc_id", "component")
+    other = short.select("value", F.col("doc_id").alias("b"), F.col("component").alias("b_component"))
+    return (short.join(other, "value").filter("doc_id > b and component != b_component")
+            .select(F.col("doc_id").alias("a"), "b").distinct())
 
-def _pairs_across(lists: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a list but no component, without those inside a list's largest component."""
+
+def _ranked_sets(asked: DataFrame, documents: DataFrame) -> DataFrame:
+    """``doc_id, n, alone, spread, values`` of the documents in ``asked``, from their full sets.
+
+    ``alone`` counts the shingles that no other of them has; ``values`` are the rarest of
+    the rest, as many as one of them must be in every similar set.
+    """
+    shingles = _sets_of(asked, documents).select(
+        "doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    frequency = written(shingles.groupBy("shingle").agg(F.count("*").alias("uses")).filter("uses > 1"), "frequency")
+    shared = (shingles.join(frequency, "shingle").groupBy("doc_id", "n")
+              .agg(F.array_sort(F.collect_list(F.struct("uses", "shingle"))).alias("values"),
+                   F.round(F.sum(F.log2("uses")) / F.col("n"), 6).alias("spread"))
+              .withColumn("alone", F.col("n") - F.size("values")))
+    places = F.greatest(F.lit(0), F.col("n") - F.ceil(F.col("n") * 4 / 5) + 1 - F.col("alone"))
+    return written(shared.withColumn("values", F.slice("values", F.lit(1), places.cast("int"))), "ranked")
+
+
+def _links_to_centres(members: DataFrame, ranked: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links ``a, b, a_component, b_component`` to the class ``b`` whose full set is the most widespread of a list."""
+    spread = written(members.join(ranked.select("doc_id", "spread"), "doc_id"), "spread")
+    centres = spread.groupBy("value").agg(F.max(F.struct("spread", "doc_id", "component")).alias("centre"))
+    pairs = written(spread.join(centres, "value").filter("component != centre.component")
+                    .select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"),
+                            F.col("component").alias("a_component"), F.col("centre.component").alias("b_component"))
+                    .distinct(), "central")
+    likely = written(likely_pairs(pairs.select("a", "b"), classes), "likely")
+    return written(pairs.join(confirmed_links(likely, documents), ["a", "b"]), "links")
+
+
+def _pairs_by_rare_shingles(placed: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of different components whose full sets may be similar.
+
+    With the shingles of both sets in one order, from rare to frequent, the places of a
+    shared one bound how many more can follow. In similar sets the first shared shingle
+    is early enough in both to leave room for the overlap that the threshold asks.
+    """
+    entries = written(
+        ranked.join(placed, "doc_id")
+        .select("doc_id", "component", "n", "alone", F.posexplode("values").alias("place", "entry"))
+        .select("entry.shingle", "doc_id", "component", "n", (F.col("n") - F.col("alone") - F.col("place")).alias("room")),
+        "entries")
+    other = entries.select("shingle", *(F.col(c).alias(f"b_{c}") for c in ("doc_id", "component", "n", "room")))
+    return (entries.join(other, "shingle")
+            .filter("doc_id > b_doc_id and component != b_component and 9 * least(room, b_room) >= 4 * (n + b_n)")
+            .select(F.col("doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct())
+
+
+def _links_across(lists: DataFrame, components: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join the components of classes which share a list."""
     placed = written(
         lists.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("value", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed")
-    mixed = written(
-        placed.groupBy("value").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"),
-                                    F.mode("component", True).alias("largest"))
-        .filter("lowest != highest").select("value", "largest"), "mixed")
+        .select("value", "doc_id", "members", F.coalesce("component", "doc_id").alias("component")), "placed")
+    mixed = (placed.groupBy("value").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"))
+             .filter("lowest != highest").select("value"))
     members = written(placed.join(mixed, "value"), "members")
-    outside = members.filter("component != largest").select(
-        "value", F.col("doc_id").alias("a"), F.col("component").alias("a_component"))
-    pairs = (outside.join(members, "value")
-             .filter("component != a_component and (component = largest or doc_id > a)"))
-    return pairs.select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct()
+
+    long_lists = members.filter(F.col("members") > SHORT_LIST)
+    asked = written(long_lists.select("doc_id", "component").distinct(), "asked")
+    ranked = _ranked_sets(asked, documents)
+    central = _links_to_centres(long_lists, ranked, classes, documents)
+    # A component linked to a centre goes on under the name of the centre's.
+    renamed = central.groupBy(F.col("a_component").alias("component")).agg(F.min("b_component").alias("joined"))
+    joined = asked.join(renamed, "component", "left").select("doc_id", F.coalesce("joined", "component").alias("component"))
+
+    pairs = written(_pairs_in_short_lists(members).union(_pairs_by_rare_shingles(joined, ranked)).distinct(), "pairs")
+    rest = confirmed_links(written(likely_pairs(pairs, classes), "likely"), documents)
+    return central.select("a", "b").union(rest)
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -171,12 +239,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         lists.filter("doc_id != leader")
         .select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct(), "compared")
     links = written(confirmed_links(written(likely_pairs(compared, classes), "likely"), documents), "links")
-    components = connected_components(links)
-
-    rest = _pairs_across(lists, components).join(compared, ["a", "b"], "left_anti")
-    likely = written(likely_pairs(rest, classes), "likely")
-    if not likely.isEmpty():
-        components = connected_components(links.union(written(confirmed_links(likely, documents), "links")))
+    across = _links_across(lists, partial_components(links), classes, documents)
+    components = connected_components(links.union(across))
 
     groups = classes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))

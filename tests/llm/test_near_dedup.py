@@ -51,6 +51,15 @@ def test_components_equal_brute_force(spark):
     assert all(got[i].kept == (got[i].component_id == i) for i in got)
 
 
+def test_large_group_with_borderline_copies(spark):
+    """Many copies of one text, half of them about as far from it as the threshold allows."""
+    base = words(5, 120, 5000)
+    texts = [edited(k, base, (0, 1, 2, 5, 6, 7, 8)[k % 7]) for k in range(90)]
+    got = {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == [component for _, component in brute_force(texts)]
+    assert 1 < len(set(got.values())) < len(texts)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 
