@@ -55,11 +55,3 @@ def connected_components(links: DataFrame) -> DataFrame:
     while _unsettled(edges):
         edges = _step(edges)
     return edges.select("node", F.col("other").alias("component"))
-
-
-def partial_components(links: DataFrame) -> DataFrame:
-    """Like ``connected_components`` after a single step.
-
-    Nodes of equal ``component`` are connected; connected ones may still differ.
-    """
-    return _step(_edges(links)).groupBy("node").agg(F.min("other").alias("component"))

@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.components import connected_components, partial_components
+from marquee.llm.components import connected_components
 from marquee.llm.tables import load, with_group_keeper, written
 from marquee.llm.words import shingle_sets, slices
 
@@ -214,8 +214,8 @@ def _links_across(lists: DataFrame, components: DataFrame, classes: DataFrame, d
     asked = written(long_lists.select("doc_id", "component").distinct(), "asked")
     ranked = _ranked_sets(asked, documents)
     central = _links_to_centres(long_lists, ranked, classes, documents)
-    # A component linked to a centre goes on under the name of the centre's.
-    renamed = central.groupBy(F.col("a_component").alias("component")).agg(F.min("b_component").alias("joined"))
+    # Components that a centre has joined count as one, so pairs inside them are not compared.
+    renamed = connected_components(central.select("a_component", "b_component")).toDF("component", "joined")
     joined = asked.join(renamed, "component", "left").select("doc_id", F.coalesce("joined", "component").alias("component"))
 
     pairs = written(_pairs_in_short_lists(members).union(_pairs_by_rare_shingles(joined, ranked)).distinct(), "pairs")
@@ -239,8 +239,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         lists.filter("doc_id != leader")
         .select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct(), "compared")
     links = written(confirmed_links(written(likely_pairs(compared, classes), "likely"), documents), "links")
-    across = _links_across(lists, partial_components(links), classes, documents)
-    components = connected_components(links.union(across))
+    led = connected_components(links)
+    components = connected_components(led.union(_links_across(lists, led, classes, documents)))
 
     groups = classes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))
