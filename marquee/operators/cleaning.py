@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import at_hour, day_first_date, minute_of_day, whole_hour
 from marquee.functions.numeric import round_half_even
-from marquee.functions.stats import exact_median
 from marquee.functions.text import as_double, as_integer, collapse_spaces, norm_upper, path_part, strip
+from marquee.session import cut
 from marquee.settings import (
     BASKET_CLASSES, EXCLUDED_GENRES, NON_FOOD_CLASSES, PLACEHOLDER_RUNTIME, SLOT_STARTS,
     SLOTS_END_MINUTE,
@@ -56,6 +56,41 @@ def base_product_name(c: Column) -> Column:
     return strip(F.replace(F.regexp_replace(c, NO_FLAG_PATTERN, ""), F.lit("  "), F.lit(" ")))
 
 
+def price_fills(lines: DataFrame) -> DataFrame:
+    """``source_file, item_class, product_name, _fill, _fill_source``: the price of a product's lines that lack one.
+
+    A fill depends on the file, class and product only, so the cascade runs on the
+    distinct prices of each product with their number of lines. Those are written
+    once: however many lines a file has, they are read a single time here.
+    """
+    product = ["source_file", "item_class", "product_name"]
+    prices = cut(lines.groupBy(*product, F.when(F.col("unit") > 0, F.col("unit")).alias("given"))
+                 .agg(F.count("*").alias("lines"), F.min("row_no").alias("first_row")))
+    first_price = (prices.where(F.col("given").isNotNull()).groupBy("source_file", "product_name")
+                   .agg(F.min_by("given", "first_row").alias("by_product")))
+    by_base = first_price.toDF("source_file", "base", "by_base")
+
+    in_file = Window.partitionBy("source_file")
+    in_class = Window.partitionBy("source_file", "item_class")
+
+    def median(value: Column, window) -> Column:
+        return F.percentile(value, F.lit(0.5), F.col("lines")).over(window)
+
+    is_chips = F.col("item_class") == CHIPS_CLASS
+    levels = (prices.withColumn("base", base_product_name(F.col("product_name")))
+              .join(first_price, ["source_file", "product_name"], "left").join(by_base, ["source_file", "base"], "left")
+              .withColumn("named", F.coalesce("given", "by_product", "by_base"))
+              .withColumn("chips_median", F.when(is_chips, median(F.when(is_chips, F.col("named")), in_file)))
+              .withColumn("with_chips", F.coalesce("named", "chips_median"))
+              .withColumn("class_median", median(F.col("with_chips"), in_class))
+              .withColumn("global_median", median(F.coalesce("with_chips", "class_median"), in_file)))
+    steps = {"by_product": "product", "by_base": "base_name", "chips_median": "chips_median",
+             "class_median": "class_median", "global_median": "global_median"}
+    source = F.coalesce(*[F.when(F.col(level).isNotNull(), F.lit(name)) for level, name in steps.items()], F.lit("none"))
+    return (levels.where(F.col("given").isNull())
+            .select(*product, F.coalesce(*steps).alias("_fill"), source.alias("_fill_source")))
+
+
 def impute_prices(lines: DataFrame) -> DataFrame:
     """Fill missing or non-positive unit prices per file through a five-level cascade.
 
@@ -67,43 +102,15 @@ def impute_prices(lines: DataFrame) -> DataFrame:
     file's median unit. Adds unit_price, price_aud (unit x quantity, rounded
     half-even to cents) and price_source.
     """
-    keyed = (lines.withColumn("_given", F.when(F.col("unit") > 0, F.col("unit")))
-             .withColumn("_base", base_product_name(F.col("product_name"))))
-    first_price = (keyed.where(F.col("_given").isNotNull())
-                   .groupBy("source_file", "product_name")
-                   .agg(F.min_by("_given", "row_no").alias("_by_product")))
-    by_base = first_price.select("source_file", F.col("product_name").alias("_base"),
-                                 F.col("_by_product").alias("_by_base"))
-    step = (keyed.join(first_price, ["source_file", "product_name"], "left")
-            .join(by_base, ["source_file", "_base"], "left")
-            .withColumn("_u2", F.coalesce("_given", "_by_product", "_by_base")))
-
-    is_chips = F.col("item_class") == CHIPS_CLASS
-    chips = exact_median(step.where(is_chips), ["source_file"], "_u2", "_chips_median")
-    step = (step.join(chips, "source_file", "left")
-            .withColumn("_u3", F.coalesce(F.col("_u2"), F.when(is_chips, F.col("_chips_median")))))
-
-    by_class = exact_median(step.where(F.col("_u3") > 0), ["source_file", "item_class"], "_u3",
-                            "_class_median")
-    step = (step.join(by_class, ["source_file", "item_class"], "left")
-            .withColumn("_u4", F.coalesce("_u3", "_class_median")))
-
-    overall = exact_median(step, ["source_file"], "_u4", "_global_median")
-    step = step.join(overall, "source_file", "left")
-
-    unit_price = F.coalesce("_u4", "_global_median")
-    source = (F.when(F.col("_given").isNotNull(), F.lit("given"))
-              .when(F.col("_by_product").isNotNull(), F.lit("product"))
-              .when(F.col("_by_base").isNotNull(), F.lit("base_name"))
-              .when(F.col("_u3").isNotNull(), F.lit("chips_median"))
-              .when(F.col("_class_median").isNotNull(), F.lit("class_median"))
-              .when(F.col("_global_median").isNotNull(), F.lit("global_median"))
-              .otherwise(F.lit("none")))
-    drop = [c for c in step.columns if c.startswith("_")]
-    return (step.withColumn("unit_price", unit_price)
+    fills = price_fills(lines).toDF("_file", "_class", "_product", "_fill", "_fill_source")
+    same_product = (F.col("source_file").eqNullSafe(F.col("_file")) & F.col("item_class").eqNullSafe(F.col("_class"))
+                    & F.col("product_name").eqNullSafe(F.col("_product")))
+    given = F.col("unit") > 0
+    return (lines.join(fills, same_product, "left")
+            .withColumn("unit_price", F.when(given, F.col("unit")).otherwise(F.col("_fill")))
             .withColumn("price_aud", round_half_even(F.col("unit_price") * F.col("quantity"), 2))
-            .withColumn("price_source", source)
-            .drop(*drop))
+            .withColumn("price_source", F.when(given, F.lit("given")).otherwise(F.col("_fill_source")))
+            .drop("_file", "_class", "_product", "_fill", "_fill_source"))
 
 
 def select_clean_lines(priced: DataFrame) -> DataFrame:

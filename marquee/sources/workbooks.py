@@ -161,15 +161,19 @@ def positional_layout(ledger_rows: DataFrame, workbooks: DataFrame,
 
     A position is dropped when every row from row 2 on is null there. Columns:
     source_file, positions (sorted, 0-based), status ('ok' or 'bad_columns').
+    Every listed file has a row, also one without any data.
     """
+    files = listed_files(workbooks, "sales", folders).select("source_file")
     rows = (ledger_rows.where((F.col("sheet") == SALES_SHEET) & (F.col("row_no") >= 2))
-            .join(listed_files(workbooks, "sales", folders), "source_file", "left_semi"))
-    filled = (rows.select("source_file", F.posexplode("cells").alias("pos", "cell"))
-              .where(F.col("cell").isNotNull())
-              .groupBy("source_file", "pos").agg(F.count(F.lit(1)).alias("_n")))
-    layout = filled.groupBy("source_file").agg(F.sort_array(F.collect_list("pos")).alias("positions"))
-    return layout.withColumn(
-        "status", F.when(F.size("positions") == len(LEDGER_COLUMNS), F.lit("ok")).otherwise(F.lit("bad_columns")))
+            .join(files, "source_file", "left_semi"))
+    # Few combinations of filled cells occur in a file, so almost nothing is left to shuffle.
+    filled = F.array_compact(F.transform("cells", lambda cell, place: F.when(cell.isNotNull(), place)))
+    found = (rows.select("source_file", filled.alias("filled")).distinct().groupBy("source_file")
+             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("filled")))).alias("positions")))
+    return (files.join(found, "source_file", "left")
+            .withColumn("positions", F.coalesce("positions", F.array().cast("array<int>")))
+            .withColumn("status", F.when(F.size("positions") == len(LEDGER_COLUMNS), F.lit("ok"))
+                        .otherwise(F.lit("bad_columns"))))
 
 
 def read_ledger_positional(ledger_rows: DataFrame, workbooks: DataFrame,
