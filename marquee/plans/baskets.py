@@ -35,6 +35,12 @@ def read_ledger_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     return wb.read_ledger_positional(ws.ledger_rows, ws.workbooks, ("train",))
 
 
+def ledger_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training sales exports, the cell positions that hold data, and 'ok' or 'bad_columns' if those are not eight."""
+    ws = Workspace.shared(spark, data_dir)
+    return wb.positional_layout(ws.ledger_rows, ws.workbooks, ("train",))
+
+
 def impute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit price, line price and the cascade level that priced every clean sales line."""
     ws = Workspace.shared(spark, data_dir)

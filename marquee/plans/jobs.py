@@ -1,5 +1,5 @@
 """Whole jobs that write their tables: ingest, basket preparation, rule mining,
-rule export and forecast-frame preparation. Each has a ``*_job`` form taking an
+rule export, forecast-frame preparation, schedule quarantine, product shares and stock plans. Each has a ``*_job`` form taking an
 output folder, and a (spark, data_dir) form that writes to a fresh folder under
 the session's checkpoint root and returns the written rows.
 """
@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.operators import cleaning, forecast, hourly
+from marquee.plans import analysis, baskets, forecasting, learning
 from marquee.plans.workspace import Workspace
 from marquee.session import work_dir
 from marquee.settings import FOLDERS
@@ -26,6 +28,16 @@ def _ws(spark: SparkSession, data_dir: str) -> Workspace:
     return Workspace.shared(spark, data_dir)
 
 
+def _stored(spark: SparkSession, like: DataFrame, path: str) -> DataFrame:
+    """Read a written table with the columns of ``like``, also when it has no rows and so no files."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def _write(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return _stored(df.sparkSession, df, path)
+
+
 def _ingest(spark, rows: DataFrame, files: DataFrame, clean, out_dir: str, columns: list[str]) -> DataFrame:
     fps = sinks.file_fingerprints(rows.join(files, "source_file", "left_semi"))
     todo = sinks.pending_files(fps, sinks.read_if_exists(spark, f"{out_dir}/manifest")).cache()
@@ -85,12 +97,11 @@ class DuplicateHours(ValueError):
 def prepare_basket_datasets_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Raw exports to the written basket dataset and its long item and segment tables, per folder.
 
-    A folder's outputs are replaced whole (dynamic partition overwrite on
-    ``folder``); a folder whose hourly sales or occupancy repeat a site-hour
-    fails before anything of it is written.
+    A folder's outputs are replaced whole, years that no longer occur included; a
+    folder whose hourly sales or occupancy repeat a site-hour fails before
+    anything of it is written.
     """
     ws = _ws(spark, data_dir)
-    overwrite = {"partitionOverwriteMode": "dynamic"}
     sales = ws.clean_sales.withColumn("folder", cleaning.folder_of(F.col("source_file"))) \
         .withColumn("year", F.year("timestamp"))
     shows = ws.screenings.withColumn("folder", cleaning.folder_of(F.col("source_file"))) \
@@ -109,9 +120,9 @@ def prepare_basket_datasets_job(spark: SparkSession, data_dir: str, out_dir: str
             "basket_segments": ws.segments_of(folder),
         }
         for name, table in tables.items():
-            parts = ["folder", "year"] if name.startswith("clean") else ["folder"]
-            (table.write.mode("overwrite").options(**overwrite).partitionBy(*parts)
-             .parquet(f"{out_dir}/{name}"))
+            parts = ["year"] if name.startswith("clean") else []
+            (table.drop("folder").write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy(*parts).parquet(f"{out_dir}/{name}/folder={folder}"))
     return spark.read.parquet(f"{out_dir}/basket_dataset").select(
         "folder", "site", "timestamp", "total_admits", "total_price_aud", "avg_duration_min", "n_classes")
 
@@ -128,8 +139,8 @@ def mine_context_rules_job(spark: SparkSession, data_dir: str, out_dir: str) ->
      .write.mode("overwrite").partitionBy("context_id", "segment").parquet(f"{out_dir}/segment_rules"))
     ws.status_of("train").select("context_id", "status", "baskets").write.mode("overwrite") \
         .parquet(f"{out_dir}/status")
-    return spark.read.parquet(f"{out_dir}/rules").select(
-        F.col("context_id").cast("long").alias("context_id"), "antecedents", "consequents", "support", "confidence", "lift", "leverage", "conviction")
+    return _stored(spark, ws.rules, f"{out_dir}/rules").select(
+        "context_id", "antecedents", "consequents", "support", "confidence", "lift", "leverage", "conviction")
 
 
 def mine_context_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,12 +148,48 @@ def mine_context_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_rules_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Readable rules (item sets as text) written as CSV, one folder per context and scope."""
-    from marquee.plans.analysis import export_rules
-    rules = export_rules(spark, data_dir)
-    (rules.orderBy("context_id", "scope", F.desc("lift")).write.mode("overwrite").option("header", True)
-     .partitionBy("context_id", "scope").csv(f"{out_dir}/rules_export"))
-    return rules
+    """Readable rules (item sets as text) written as CSV, one file per context and scope, strongest lift first."""
+    rules = analysis.export_rules(spark, data_dir)
+    path = f"{out_dir}/rules_export"
+    (rules.repartition("context_id", "scope").sortWithinPartitions("context_id", "scope", F.desc("lift"))
+     .write.mode("overwrite").option("header", True).partitionBy("context_id", "scope").csv(path))
+    columns = [field for field in rules.schema if field.name not in ("context_id", "scope")]
+    keys = [field for field in rules.schema if field.name in ("context_id", "scope")]
+    return spark.read.schema(StructType(columns + keys)).option("header", True).csv(path).select(*rules.columns)
+
+
+def export_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_rules_job(spark, data_dir, work_dir(spark, "rules_export"))
+
+
+def clean_forecast_schedule_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Clean the training schedule and the plan; write them, and rejected rows to a quarantine table."""
+    schedule = _write(baskets.clean_forecast_schedule(spark, data_dir), f"{out_dir}/schedule")
+    sinks.write_report(schedule.where(F.col("status") != "ok"), f"{out_dir}/quarantine/schedule",
+                       "rejected schedule rows")
+    return schedule
+
+
+def clean_forecast_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_forecast_schedule_job(spark, data_dir, work_dir(spark, "forecast_schedule"))
+
+
+def product_share_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write each product's share of its class's units."""
+    return _write(forecasting.product_share(spark, data_dir), f"{out_dir}/product_share")
+
+
+def product_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_share_job(spark, data_dir, work_dir(spark, "product_share"))
+
+
+def stock_plan_from_forecast_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the stock plan of the learned forecasts, one folder per site and class."""
+    return _write(learning.stock_plan_from_forecast(spark, data_dir), f"{out_dir}/stock_plan", "site", "item_class")
+
+
+def stock_plan_from_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock_plan_from_forecast_job(spark, data_dir, work_dir(spark, "stock_plan"))
 
 
 def prepare_forecast_frames_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -153,6 +200,8 @@ def prepare_forecast_frames_job(spark: SparkSession, data_dir: str, out_dir: str
     ws.class_demand.write.mode("overwrite").parquet(f"{out_dir}/class_demand")
     forecast.daily_reported_revenue(ws.positional(("train",))).write.mode("overwrite") \
         .parquet(f"{out_dir}/daily_reported_revenue")
+    sinks.write_report(baskets.ledger_layout_report(spark, data_dir).where(F.col("status") != "ok"),
+                       f"{out_dir}/reports/ledger_layout", "sales files without eight data columns")
     sinks.write_report(ws.train_schedule.where(F.col("status") != "ok"), f"{out_dir}/quarantine/schedule",
                        "rejected schedule rows")
     unparsed = (ws.forecast_ledger.where(F.col("sale_date").isNull() | F.col("hour").isNull())
@@ -164,5 +213,3 @@ def prepare_forecast_frames_job(spark: SparkSession, data_dir: str, out_dir: str
 
 def prepare_forecast_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_forecast_frames_job(spark, data_dir, work_dir(spark, "forecast_frames"))
-
-
