@@ -2,9 +2,15 @@
 
 The target model counts the documents chosen as good examples, the background model all
 documents. Both are word models of order two with the same smoothing and one vocabulary:
-words and word pairs are hashed to a fixed number of entries, so the models have a fixed
-size however large the corpus is. A document's score is the mean over its words of how much
-less the target model is surprised than the background model; higher is closer to the target.
+all words of the corpus, and unseen ones in a small corpus. Every word and every pair of neighbouring words has a count of its
+own, kept by a 64-bit hash, so the models grow with the corpus. A document's score is the
+mean over its words of how much less the target model is surprised than the background
+model; higher is closer to the target.
+
+Documents are written in blocks of a few megabytes. A block sends its distinct words and
+pairs with its own counts to where all blocks' counts of them are added up, and gets the
+sums back. No task holds a whole model, and a word that all documents have costs one entry
+per block.
 
 A document's own counts are taken out of both models before it is scored, so the examples
 themselves get scores like those of unseen documents. White space and the case of A to Z do
@@ -25,102 +31,159 @@ from pyspark.sql import functions as F
 from marquee.llm.tables import load, written
 from marquee.llm.words import hash_words, mix, slices
 
-WORD_ENTRIES = 1 << 18
-PAIR_ENTRIES = 1 << 20
 # Weight of the word's own frequency against the counts after the previous word, in words.
 BACKOFF = 20.0
 ADDED = 0.5
-_BLOCK = 1 << 12
-
+# A smaller corpus is taken to leave the rest of so many words unseen.
+LEAST_VOCABULARY = 1 << 18
+BLOCK_BYTES = 8 << 20
+# Words, and likewise pairs, are dealt to so many shares by the first bits of their hash.
+SHARE_BITS = 11
+SHARES = 1 << SHARE_BITS
+
+_BLOCKS = "block long, share int, data binary"
+_USES = "block long, share int, entries binary, uses binary"
+_COUNTS = "block long, share int, data binary, entries long, uses long, target_uses long"
 _SCORE = "doc_id long, n_words long, target_loss double, background_loss double, score double"
 
 
-def _entries(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's entry, the entry of the pair it ends (-1 for a text's first word), and where texts begin."""
-    words, bounds = hash_words(texts)
-    pairs = np.full(len(words), -1, np.int64)
-    pairs[1:] = (mix(words[:-1] * np.uint64(3) + words[1:]) % np.uint64(PAIR_ENTRIES)).astype(np.int64)
-    pairs[bounds[:-1][np.diff(bounds) > 0]] = -1
-    return (words % np.uint64(WORD_ENTRIES)).astype(np.int64), pairs, bounds
+def _batch(schema: str, *columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(list(columns), names=[field.split()[0] for field in schema.split(", ")])
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of one task, cut into blocks; row 0 is the background and row 1 the target."""
-    counts = np.zeros((2, WORD_ENTRIES + PAIR_ENTRIES), np.int64)
+def _write_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents as compressed blocks, each a row with share -1."""
+    from pyspark import TaskContext
+
+    number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        for part in slices(batch, "text"):
-            words, pairs, bounds = _entries(part.column("text"))
-            chosen = np.repeat(part.column("is_target").to_numpy(zero_copy_only=False).astype(bool), np.diff(bounds))
-            for row, kept in ((0, slice(None)), (1, chosen)):
-                counts[row] += np.bincount(words[kept], minlength=counts.shape[1])
-                ends = pairs[kept]
-                counts[row, WORD_ENTRIES:] += np.bincount(ends[ends >= 0], minlength=PAIR_ENTRIES)
-    used = [k for k in range(0, counts.shape[1], _BLOCK) if counts[0, k:k + _BLOCK].any()]
-    yield _blocks(used, [counts[:, k:k + _BLOCK] for k in used])
+        for part in slices(batch, "text", BLOCK_BYTES):
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(part)
+            yield _batch(_BLOCKS, pa.array([number], pa.int64()), pa.array([-1], pa.int32()),
+                         pa.array([out.getvalue().to_pybytes()], pa.binary()))
+            number += 1
 
 
-def _blocks(keys: list[int], counts: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([c.tobytes() for c in counts], pa.binary())],
-                                      names=["block", "counts"])
+def _read_block(data: bytes) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's documents, the document of each word, the words, which of them follow another, and those pairs."""
+    part = pa.ipc.open_stream(data).read_next_batch()
+    words, bounds = hash_words(part.column("text"))
+    after = np.ones(len(words), bool)
+    after[bounds[:-1][np.diff(bounds) > 0]] = False
+    ends = np.flatnonzero(after)
+    return part, np.repeat(np.arange(len(part)), np.diff(bounds)), words, after, mix(words[ends - 1] * np.uint64(3) + words[ends])
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
+def _targets(part: pa.RecordBatch) -> np.ndarray:
+    return part.column("is_target").to_numpy(zero_copy_only=False).astype(bool)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct words and pairs in order, with their background and target counts, by share."""
     for batch in batches:
-        for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
-            more = np.frombuffer(counts, np.int64).reshape(2, _BLOCK)
-            sums[block] = sums[block] + more if block in sums else more
-    if sums:
-        yield _blocks(list(sums), list(sums.values()))
+        for block, data in zip(batch.column("block").to_pylist(), batch.column("data")):
+            part, text_of, words, after, pairs = _read_block(data.as_py())
+            chosen = _targets(part)[text_of]
+            for first_share, found, wanted in ((0, words, chosen), (SHARES, pairs, chosen[after])):
+                order = np.argsort(found)
+                found = found[order]
+                begins = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
+                if not len(begins):
+                    continue
+                uses = np.stack([np.diff(np.append(begins, len(found))), np.add.reduceat(wanted[order].astype(np.int64), begins)], axis=1)
+                entries = found[begins]
+                shares = (entries >> np.uint64(64 - SHARE_BITS)).astype(np.int32)
+                cuts = np.append(np.flatnonzero(np.diff(shares, prepend=-1)), len(shares))
+                spans = list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
+                uses = uses.astype("<u4")
+                yield _batch(_USES, pa.array(np.full(len(spans), block)), pa.array(shares[cuts[:-1]] + np.int32(first_share)),
+                             pa.array([entries[a:b].tobytes() for a, b in spans], pa.binary()),
+                             pa.array([uses[a:b].tobytes() for a, b in spans], pa.binary()))
 
 
-def entry_counts(documents: DataFrame) -> np.ndarray:
-    """Background and target counts of all entries over ``documents`` (``text, is_target``).
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block of a share the counts over all blocks, in the order of the block's entries.
 
-    Tasks send counts, not words, and the sums have the fixed size of the vocabulary.
+    The share's number of entries and their uses stand in the row of its first block.
     """
-    schema = "block long, counts binary"
-    sums = (documents.select("text", "is_target").mapInArrow(_count, schema)
-            .repartition("block").mapInArrow(_add_up, schema).toArrow())
-    counts = np.zeros((2, WORD_ENTRIES + PAIR_ENTRIES), np.int64)
-    for block, data in zip(sums.column("block").to_pylist(), sums.column("counts").to_pylist()):
-        counts[:, block:block + _BLOCK] = np.frombuffer(data, np.int64).reshape(2, _BLOCK)
-    return counts
+
+    def summed(share: int, rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
+        blocks, entries, uses = zip(*rows)
+        distinct, place = np.unique(np.frombuffer(b"".join(entries), np.uint64), return_inverse=True)
+        uses = np.frombuffer(b"".join(uses), "<u4").reshape(-1, 2)
+        sums = np.stack([np.bincount(place, uses[:, k], len(distinct)) for k in (0, 1)], axis=1).astype(np.int64)
+        counts, others = sums[place], [0] * (len(rows) - 1)
+        cuts = np.cumsum([0, *(len(own) // 8 for own in entries)]).tolist()
+        return _batch(_COUNTS, pa.array(blocks, pa.int64()), pa.array([share] * len(rows), pa.int32()),
+                      pa.array([_narrow(counts[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+                      *(pa.array([int(total), *others], pa.int64()) for total in (len(distinct), *sums.sum(axis=0))))
+
+    current, rows = None, []
+    for batch in batches:
+        for block, share, entries, uses in zip(*(column.to_pylist() for column in batch.columns)):
+            if share != current and rows:
+                yield summed(current, rows)
+                rows = []
+            current = share
+            rows.append((block, entries, uses))
+    if rows:
+        yield summed(current, rows)
+
+
+def _narrow(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs; the first byte tells how many."""
+    width = np.min_scalar_type(int(counts.max())).itemsize
+    return bytes([width]) + counts.astype(f"<u{width}").tobytes()
 
 
-def _losses(counts: np.ndarray, total: float, words: np.ndarray, pairs: np.ndarray, own: bool) -> np.ndarray:
-    """The loss of each word of one text under one model; ``own`` takes the text's counts out first."""
+def _widen(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<u{data[0]}", offset=1).reshape(-1, 2).astype(float)
 
-    def count(entries: np.ndarray) -> np.ndarray:
-        if not own:
-            return counts[entries].astype(float)
-        _, place, uses = np.unique(entries, return_inverse=True, return_counts=True)
-        return np.maximum(counts[entries] - uses[place], 0).astype(float)
 
-    single = count(words)
-    chance = (single + ADDED) / (total - own * len(words) + ADDED * WORD_ENTRIES)
-    after = pairs >= 0
-    previous = np.append(0.0, single[:-1])[after]
-    chance[after] = (count(pairs[after] + WORD_ENTRIES) + BACKOFF * chance[after]) / (previous + BACKOFF)
-    return -np.log(np.minimum(chance, 1.0))
+def _others(found: np.ndarray, text_of: np.ndarray, counts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Background and target counts of each word or pair in the other documents."""
+    distinct, place = np.unique(found, return_inverse=True)
+    _, own, uses = np.unique(text_of * len(distinct) + place, return_inverse=True, return_counts=True)
+    own = uses[own]
+    return counts[place] - np.stack([own, own * chosen], axis=1)
 
 
-def _score(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _scored(data: bytes, word_counts: list[bytes], pair_counts: list[bytes], totals: np.ndarray, vocabulary: int) -> pa.RecordBatch:
+    part, text_of, words, after, pairs = _read_block(data)
+    lengths = np.bincount(text_of, minlength=len(part))
+    losses = np.zeros((2, len(part)))
+    if len(words):
+        chosen = _targets(part)[text_of]
+        single = _others(words, text_of, np.concatenate([_widen(c) for c in word_counts]), chosen)
+        size = totals - np.stack([lengths[text_of], lengths[text_of] * chosen], axis=1)
+        chance = (single + ADDED) / (size + ADDED * vocabulary)
+        if len(pairs):
+            double = _others(pairs, text_of[after], np.concatenate([_widen(c) for c in pair_counts]), chosen[after])
+            chance[after] = (double + BACKOFF * chance[after]) / (single[np.flatnonzero(after) - 1] + BACKOFF)
+        for k in (0, 1):
+            losses[k] = np.bincount(text_of, -np.log(np.minimum(chance[:, k], 1.0)), len(part)) / np.maximum(lengths, 1)
+    background, wanted = losses
+    return _batch(_SCORE, part.column("doc_id"), pa.array(lengths.astype(np.int64)), pa.array(wanted), pa.array(background),
+                  pa.array(background - wanted))
+
+
+def _score(totals: np.ndarray, vocabulary: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Score blocks, each followed by the counts of its words and pairs in the order of shares."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.value
-        totals = counts[:, :WORD_ENTRIES].sum(axis=1).astype(float)
+        block, counts = None, ([], [])
         for batch in batches:
-            for part in slices(batch, "text"):
-                words, pairs, bounds = _entries(part.column("text"))
-                rows = []
-                for k, target in enumerate(part.column("is_target").to_pylist()):
-                    at = slice(bounds[k], bounds[k + 1])
-                    n = int(bounds[k + 1] - bounds[k])
-                    background, wanted = (float(_losses(counts[m], totals[m], words[at], pairs[at], own).mean()) if n else 0.0
-                                          for m, own in ((0, True), (1, target)))
-                    rows.append((n, wanted, background, background - wanted))
-                columns = [pa.array(column) for column in zip(*rows)]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=[f.split()[0] for f in _SCORE.split(", ")])
+            for share, data in zip(batch.column("share").to_pylist(), batch.column("data")):
+                if share >= 0:
+                    counts[share >= SHARES].append(data.as_py())
+                    continue
+                if block is not None:
+                    yield _scored(block, *counts, totals, vocabulary)
+                block, counts = data.as_py(), ([], [])
+        if block is not None:
+            yield _scored(block, *counts, totals, vocabulary)
 
     return run
 
@@ -134,8 +197,13 @@ def cross_entropy_difference(documents: DataFrame, examples: DataFrame) -> DataF
                      .filter("doc_id is not null").distinct(), "examples")
     rows = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
             .join(chosen, "doc_id", "left").select("doc_id", "text", F.coalesce("chosen", F.lit(False)).alias("is_target")))
-    shared = documents.sparkSession.sparkContext.broadcast(entry_counts(rows))
-    return rows.mapInArrow(_score(shared), _SCORE)
+    blocks = written(rows.mapInArrow(_write_blocks, _BLOCKS), "blocks")
+    counts = written(blocks.mapInArrow(_count, _USES).repartition("share").sortWithinPartitions("share")
+                     .mapInArrow(_add_up, _COUNTS), "counts")
+    vocabulary, *totals = (total or 0 for total in counts.filter(F.col("share") < SHARES).agg(
+        F.sum("entries"), F.sum("uses"), F.sum("target_uses")).first())
+    return (blocks.union(counts.select(*blocks.columns)).repartition("block").sortWithinPartitions("block", "share")
+            .mapInArrow(_score(np.array(totals), max(vocabulary, LEAST_VOCABULARY)), _SCORE))
 
 
 def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 import numpy as np
 
-from marquee.llm.lm_scoring import ADDED, BACKOFF, WORD_ENTRIES, cross_entropy_difference
+from marquee.llm.lm_scoring import ADDED, BACKOFF, LEAST_VOCABULARY, cross_entropy_difference
 from rows import SCHEMA, documents, words
 
 
 def brute_force(texts, chosen, i):
     """Losses of text ``i`` with all other texts' exact counts."""
+    vocabulary = max(LEAST_VOCABULARY, len({word for text in texts for word in (text or "").lower().split()}))
     out = []
     for own in (sorted(set(chosen) - {i}), [k for k in range(len(texts)) if k != i]):
         single, pairs, total = {}, {}, 0
@@ -18,7 +19,7 @@ def brute_force(texts, chosen, i):
                     pairs[text[n - 1], word] = pairs.get((text[n - 1], word), 0) + 1
         text, loss = (texts[i] or "").lower().split(), []
         for n, word in enumerate(text):
-            chance = (single.get(word, 0) + ADDED) / (total + ADDED * WORD_ENTRIES)
+            chance = (single.get(word, 0) + ADDED) / (total + ADDED * vocabulary)
             if n:
                 chance = (pairs.get((text[n - 1], word), 0) + BACKOFF * chance) / (single.get(text[n - 1], 0) + BACKOFF)
             loss.append(-np.log(chance))
@@ -33,11 +34,21 @@ def test_losses_equal_exact_counts_and_separate_domains(spark):
     got = {r.doc_id: r for r in cross_entropy_difference(documents(spark, texts).withColumnRenamed("lang", "score"), examples).collect()}
     assert len(got) == len(texts)
     for i in [0, 1, 2, 3, 51, 52, 60, 61, 62, 63]:
-        assert np.allclose([got[i].target_loss, got[i].background_loss], brute_force(texts, chosen, i), atol=0.02)
+        assert np.allclose([got[i].target_loss, got[i].background_loss], brute_force(texts, chosen, i), atol=1e-9)
     unseen = [got[i].score for i in range(50, 60)]
     assert min(unseen[1::2]) > max(unseen[::2])
 
 
+def test_rare_words_keep_their_own_counts_in_a_large_vocabulary(spark):
+    """A million words that occur once must not make unseen words look known."""
+    texts = [" ".join(f"w{k}" for k in range(i * 50_000, (i + 1) * 50_000)) for i in range(20)] + ["never seen before", "w1 w2 w3"]
+    chosen = [0, 1]
+    examples = spark.createDataFrame([(k,) for k in chosen], "doc_id long")
+    got = {r.doc_id: r for r in cross_entropy_difference(documents(spark, texts), examples).collect()}
+    for i in (0, 5, 20, 21):
+        assert np.allclose([got[i].target_loss, got[i].background_loss], brute_force(texts, chosen, i), atol=1e-9)
+
+
 def test_no_examples_and_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long")
     assert len(cross_entropy_difference(documents(spark, ["a b", None]), none).collect()) == 2
