@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 from marquee.llm.packing import CLOSING_ID, SEQUENCE_TOKENS, VOCABULARY_FILE, piece_encoder
 from marquee.llm.tables import load, written
 from marquee.llm.words import mix
+from marquee.session import work_dir
 
 ORDER_KEY = 20240501
 SHARD_SEQUENCES = 4096
 FEISTEL_ROUNDS = 6
+RECORDS_AT_ONCE = 1000
 
 
 def _network(numbers: np.ndarray, bits: int, key: int, backwards: bool) -> np.ndarray:
@@ -126,7 +128,7 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
 
     ``folder`` is a URI that ``pyarrow.fs`` can open from every executor. A file appears
     under its final name only when complete, so a task that runs again replaces it whole.
-    Gives ``path, first_slot, sequences, stride, crc32``.
+    Gives ``path, uri, first_slot, sequences, stride, crc32``.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,13 +150,47 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
         if out is not None:
             out.close()
             store.move(partial, path)
-            yield pa.RecordBatch.from_pylist([{"path": path, "first_slot": first, "sequences": count, "stride": stride, "crc32": check}])
+            yield pa.RecordBatch.from_pylist([{"path": path, "uri": f"{folder}/{first:015d}.bin", "first_slot": first, "sequences": count, "stride": stride, "crc32": check}])
 
     return ordered.select("slot", "tokens").mapInArrow(
-        write, "path string, first_slot long, sequences long, stride long, crc32 long")
+        write, "path string, uri string, first_slot long, sequences long, stride long, crc32 long")
+
+
+def read_shards(index: DataFrame, key: int = ORDER_KEY) -> DataFrame:
+    """``slot, shard, sequence, tokens`` from the files that ``write_shards`` lists in ``index``.
+
+    ``index`` is a written table. Each file is read by one task and compared with its checksum.
+    """
+    files, total = index.agg(F.count("*"), F.coalesce(F.sum("sequences"), F.lit(0))).first()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        for batch in batches:
+            for file in batch.to_pylist():
+                store, path = fs.FileSystem.from_uri(file["uri"])
+                stride, slot, check = file["stride"], file["first_slot"], 0
+                with store.open_input_stream(path) as stream:
+                    while data := stream.read(stride * RECORDS_AT_ONCE):
+                        check = zlib.crc32(data, check)
+                        slots = np.arange(slot, slot + len(data) // stride)
+                        slot += len(slots)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(slots), pa.array(slots // SHARD_SEQUENCES), pa.array(permuted(slots, total, key, backwards=True)),
+                             pa.array([data[k:k + stride] for k in range(0, len(data), stride)], pa.binary())],
+                            names=["slot", "shard", "sequence", "tokens"])
+                if check != file["crc32"] or slot != file["first_slot"] + file["sequences"]:
+                    raise ValueError(f"{file['uri']} is damaged")
+
+    return (index.repartitionByRange(max(1, files), "first_slot").sortWithinPartitions("first_slot")
+            .mapInArrow(read, "slot long, shard long, sequence long, tokens binary"))
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as token sequences in training order, with the vocabulary in ``TOKENIZER_DIR``."""
+    """All documents as token sequences in training order, written as shards and read back.
+
+    The vocabulary is in ``TOKENIZER_DIR``; the shards go to the shared checkpoint folder.
+    """
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return in_training_order(written(token_sequences(load(spark, data_dir, "documents"), vocabulary), "sequences"))
+    ordered = in_training_order(written(token_sequences(load(spark, data_dir, "documents"), vocabulary), "sequences"))
+    return read_shards(written(write_shards(ordered, work_dir(spark, "shards")), "shard_index"))

@@ -1,5 +1,6 @@
 import os
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -7,7 +8,9 @@ from tokenizers import Tokenizer
 
 from marquee.llm.packing import VOCABULARY_FILE
 from marquee.llm.tables import written
-from marquee.llm.training_order import in_training_order, permuted, sequence_at, token_sequences, write_shards
+from marquee.llm.training_order import (in_training_order, permuted, read_shards, sequence_at, token_sequences,
+                                        training_sequences, write_shards)
+from marquee.session import local_path
 from rows import SCHEMA, documents, words
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
@@ -51,6 +54,33 @@ def test_shards_read_back_by_stride(spark, tmp_path):
     assert sorted(f for f in found if f) == [w for w in want if w]
 
 
+def shard_files(spark):
+    return set(Path(local_path(spark.sparkContext.getCheckpointDir())).glob("marquee/shards/*/*.bin"))
+
+
+def test_all_documents_are_written_as_shards_and_read_back(spark, tmp_path):
+    table = documents(spark, [" ".join(words(i, 900)) for i in range(40)])
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    before = shard_files(spark)
+    rows = training_sequences(spark, str(tmp_path)).collect()
+    assert [row.slot for row in rows] == list(range(len(rows)))
+    assert b"".join(path.read_bytes() for path in sorted(shard_files(spark) - before, key=lambda path: path.name)) == b"".join(
+        bytes(row.tokens) for row in rows)
+    want = in_training_order(written(token_sequences(spark.read.parquet(f"{tmp_path}/documents.parquet"), PATH), "sequences"))
+    assert rows == want.orderBy("slot").collect()
+
+
+def test_damaged_shard_is_not_read(spark, tmp_path):
+    sequences = written(token_sequences(documents(spark, ["one two", "three"]), PATH, 64), "sequences")
+    index = written(write_shards(in_training_order(sequences), f"file://{tmp_path}/shards"), "shard_index")
+    path = Path(index.first().path)
+    path.write_bytes(b"?" + path.read_bytes()[1:])  # damaged on purpose for this test
+    with pytest.raises(Exception, match="is damaged"):
+        read_shards(index).collect()
+
+
 def test_empty_table(spark):
     sequences = written(token_sequences(spark.createDataFrame([], SCHEMA), PATH), "sequences")
-    assert in_training_order(sequences).collect() == []
+    ordered = in_training_order(sequences)
+    assert ordered.collect() == []
+    assert read_shards(written(write_shards(ordered, "file:///unused"), "shard_index")).collect() == []
