@@ -14,6 +14,9 @@ from marquee.llm.packing import VOCABULARY_FILE, packed_sequences
 from marquee.llm.tables import load, written
 from marquee.llm.toxicity import is_held_out, toxicity_scores, train
 
+# Texts that share only short phrases are no copies of each other.
+SHINGLE_WORDS = 5
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose ``doc_id`` is not in ``dropped``; rows that share an id share its fate."""
@@ -33,7 +36,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).filter("not kept"))
+    return _without(docs, near_duplicates(docs, SHINGLE_WORDS).filter("not kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Near-duplicate detection with bottom-k sketches from one hash function.
 
-A document's set is its distinct two-word shingles as 64-bit hashes; the smallest
+A document's set is its distinct shingles of some words as 64-bit hashes; the smallest
 ``SKETCH_SIZE`` of them are its sketch. Documents are linked when the Jaccard
 similarity of their sets is at least 0.8. The steps:
 
@@ -27,7 +27,7 @@ copies. Other columns are ignored, and an empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,39 +48,45 @@ SHORT_LIST = 16
 SIMILAR = "100 * shared >= 80 * (a_size + b_size - shared)"
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            sizes, keys, sketches = [], [], []
-            for shingles in shingle_sets(part.column("text")):
-                sizes.append(len(shingles))
-                keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                sketches.append(shingles[:SKETCH_SIZE])
-            ends = np.cumsum([0, *map(len, sketches)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sketches)))],
-                names=["doc_id", "n_shingles", "set_key", "sketch"])
+def _sketch(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sizes, keys, sketches = [], [], []
+                for shingles in shingle_sets(part.column("text"), width):
+                    sizes.append(len(shingles))
+                    keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
+                    sketches.append(shingles[:SKETCH_SIZE])
+                ends = np.cumsum([0, *map(len, sketches)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sketches)))],
+                    names=["doc_id", "n_shingles", "set_key", "sketch"])
 
+    return run
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            sets = list(shingle_sets(part.column("text")))
-            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets)))],
-                names=["doc_id", "shingles"])
+
+def _full_sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sets = list(shingle_sets(part.column("text"), width))
+                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets)))],
+                    names=["doc_id", "shingles"])
+
+    return run
 
 
 def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
-def set_sketches(documents: DataFrame) -> DataFrame:
+def set_sketches(documents: DataFrame, width: int) -> DataFrame:
     """``doc_id, n_shingles, set_key, sketch`` of every document."""
     return _texts(documents).mapInArrow(
-        _sketch, "doc_id long, n_shingles long, set_key binary, sketch array<long>")
+        _sketch(width), "doc_id long, n_shingles long, set_key binary, sketch array<long>")
 
 
 def rare_value_lists(classes: DataFrame) -> DataFrame:
@@ -119,19 +125,19 @@ def likely_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return estimate.filter(F.col("hits") * SKETCH_SIZE >= LEAST_IN_UNION * F.size("union_sketch")).select("a", "b")
 
 
-def _sets_of(asked: DataFrame, documents: DataFrame) -> DataFrame:
+def _sets_of(asked: DataFrame, documents: DataFrame, width: int) -> DataFrame:
     """``doc_id, shingles`` of the documents in ``asked``."""
     return written(_texts(documents).join(asked, "doc_id", "left_semi")
-                   .mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "sets")
+                   .mapInArrow(_full_sets(width), "doc_id long, shingles array<long>"), "sets")
 
 
-def confirmed_links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def confirmed_links(pairs: DataFrame, documents: DataFrame, width: int) -> DataFrame:
     """Those pairs ``a, b`` whose full sets have a similarity of at least 0.8.
 
     Only the documents that occur in ``pairs`` are read again and give their sets.
     """
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = _sets_of(asked, documents)
+    sets = _sets_of(asked, documents, width)
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .select("a", "b", F.size("a_set").alias("a_size"), F.size("b_set").alias("b_size"),
@@ -154,13 +160,13 @@ def _pairs_in_short_lists(members: DataFrame) -> DataFrame:
             .select(F.col("doc_id").alias("a"), "b").distinct())
 
 
-def _ranked_sets(asked: DataFrame, documents: DataFrame) -> DataFrame:
+def _ranked_sets(asked: DataFrame, documents: DataFrame, width: int) -> DataFrame:
     """``doc_id, n, alone, spread, values`` of the documents in ``asked``, from their full sets.
 
     ``alone`` counts the shingles that no other of them has; ``values`` are the rarest of
     the rest, as many as one of them must be in every similar set.
     """
-    shingles = _sets_of(asked, documents).select(
+    shingles = _sets_of(asked, documents, width).select(
         "doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     frequency = written(shingles.groupBy("shingle").agg(F.count("*").alias("uses")).filter("uses > 1"), "frequency")
     shared = (shingles.join(frequency, "shingle").groupBy("doc_id", "n")
@@ -171,7 +177,8 @@ def _ranked_sets(asked: DataFrame, documents: DataFrame) -> DataFrame:
     return written(shared.withColumn("values", F.slice("values", F.lit(1), places.cast("int"))), "ranked")
 
 
-def _links_to_centres(members: DataFrame, ranked: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
+def _links_to_centres(members: DataFrame, ranked: DataFrame, classes: DataFrame, documents: DataFrame,
+                      width: int) -> DataFrame:
     """Links ``a, b, a_component, b_component`` to the class ``b`` whose full set is the most widespread of a list."""
     spread = written(members.join(ranked.select("doc_id", "spread"), "doc_id"), "spread")
     centres = spread.groupBy("value").agg(F.max(F.struct("spread", "doc_id", "component")).alias("centre"))
@@ -180,7 +187,7 @@ def _links_to_centres(members: DataFrame, ranked: DataFrame, classes: DataFrame,
                             F.col("component").alias("a_component"), F.col("centre.component").alias("b_component"))
                     .distinct(), "central")
     likely = written(likely_pairs(pairs.select("a", "b"), classes), "likely")
-    return written(pairs.join(confirmed_links(likely, documents), ["a", "b"]), "links")
+    return written(pairs.join(confirmed_links(likely, documents, width), ["a", "b"]), "links")
 
 
 def _pairs_by_rare_shingles(placed: DataFrame, ranked: DataFrame) -> DataFrame:
@@ -201,7 +208,8 @@ def _pairs_by_rare_shingles(placed: DataFrame, ranked: DataFrame) -> DataFrame:
             .select(F.col("doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct())
 
 
-def _links_across(lists: DataFrame, components: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
+def _links_across(lists: DataFrame, components: DataFrame, classes: DataFrame, documents: DataFrame,
+                  width: int) -> DataFrame:
     """Links ``a, b`` that join the components of classes which share a list."""
     placed = written(
         lists.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -212,24 +220,24 @@ def _links_across(lists: DataFrame, components: DataFrame, classes: DataFrame, d
 
     long_lists = members.filter(F.col("members") > SHORT_LIST)
     asked = written(long_lists.select("doc_id", "component").distinct(), "asked")
-    ranked = _ranked_sets(asked, documents)
-    central = _links_to_centres(long_lists, ranked, classes, documents)
+    ranked = _ranked_sets(asked, documents, width)
+    central = _links_to_centres(long_lists, ranked, classes, documents, width)
     # Components that a centre has joined count as one, so pairs inside them are not compared.
     renamed = connected_components(central.select("a_component", "b_component")).toDF("component", "joined")
     joined = asked.join(renamed, "component", "left").select("doc_id", F.coalesce("joined", "component").alias("component"))
 
     pairs = written(_pairs_in_short_lists(members).union(_pairs_by_rare_shingles(joined, ranked)).distinct(), "pairs")
-    rest = confirmed_links(written(likely_pairs(pairs, classes), "likely"), documents)
+    rest = confirmed_links(written(likely_pairs(pairs, classes), "likely"), documents, width)
     return central.select("a", "b").union(rest)
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+def near_duplicates(documents: DataFrame, width: int = 2) -> DataFrame:
+    """One row per document: ``doc_id, n_shingles, component_id, kept``, by shingles of ``width`` words.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links, and only that
     document is kept.
     """
-    sketches = written(set_sketches(documents), "sketches")
+    sketches = written(set_sketches(documents, width), "sketches")
     classes = written(
         sketches.filter("n_shingles > 0").groupBy("set_key")
         .agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first")).select("set_key", "first.*"), "classes")
@@ -238,9 +246,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     compared = written(
         lists.filter("doc_id != leader")
         .select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct(), "compared")
-    links = written(confirmed_links(written(likely_pairs(compared, classes), "likely"), documents), "links")
+    links = written(confirmed_links(written(likely_pairs(compared, classes), "likely"), documents, width), "links")
     led = connected_components(links)
-    components = connected_components(led.union(_links_across(lists, led, classes, documents)))
+    components = connected_components(led.union(_links_across(lists, led, classes, documents, width)))
 
     groups = classes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))

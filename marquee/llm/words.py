@@ -65,20 +65,30 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes), np.searchsorted(begins, bounds)
 
 
-def shingle_lists(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The two-word shingles of each text as 64-bit hashes, in order and with repeats.
+def shingle_lists(texts: pa.Array, width: int = 2) -> Iterator[np.ndarray]:
+    """The shingles of ``width`` words of each text as 64-bit hashes, in order and with repeats.
 
-    A text of one word has that word as its only shingle; a text without words has none.
+    A shorter text is its own only shingle; a text without words has none.
     """
     words, bounds = hash_words(texts)
-    pairs = mix(words[:-1] * _BASE + words[1:])
+
+    def joined(words: np.ndarray, width: int) -> np.ndarray:
+        out = words[:max(0, len(words) - width + 1)]
+        for k in range(1, width):
+            out = mix(out * _BASE + words[k:k + len(out)])
+        return out
+
+    shingles = joined(words, width)
     for first, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        yield mix(words[first:end] + np.uint64(1)) if end - first == 1 else pairs[first:max(first, end - 1)]
+        if 0 < end - first < width:
+            yield mix(joined(words[first:end], end - first) + np.uint64(1))
+        else:
+            yield shingles[first:max(first, end - width + 1)]
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The distinct two-word shingles of each text as sorted signed hashes."""
-    for shingles in shingle_lists(texts):
+def shingle_sets(texts: pa.Array, width: int = 2) -> Iterator[np.ndarray]:
+    """The distinct shingles of ``width`` words of each text as sorted signed hashes."""
+    for shingles in shingle_lists(texts, width):
         yield np.unique(shingles.view(np.int64))
 
 
