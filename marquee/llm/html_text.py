@@ -1,7 +1,8 @@
 """Main text of web pages: markup first, nearest-URL page differencing for the rest.
 
 Elements that are menus, page headers, footers, sidebars, notices, adverts, forms or reader
-comments by their name, role, class or id are left out, as are scripts and styles. Where a
+comments by their name, role, class or id are left out, as are scripts and styles. Inside an
+article a class or id counts only as a whole, since "related-work" may be a chapter. Where a
 page marks its article (``article`` or ``main``), its text is the result, complete.
 
 A page without such marks is compared with its neighbours by URL path on the same host.
@@ -20,7 +21,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -36,12 +37,21 @@ LEFT_OUT_MARKS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disclaimer footer gdpr menu modal nav navbar navigation newsletter notice popup promo promoted related "
     "respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Words that add nothing to a mark in a compound name.
+NEUTRAL_WORDS = frozenset(
+    "area articles bar block box button buttons container form icons inner links list panel posts reader readers section "
+    "slot user users wrap wrapper".split())
 LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search alert dialog form menu".split())
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 "
     "h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Elements whose end tag may be missing: tags of the same or a lower level end them.
+LEVELS = {"tbody": 0, "thead": 0, "tfoot": 0, "tr": 1, "td": 2, "th": 2, "li": 3, "dt": 3, "dd": 3, "p": 4}
+LISTS = ("table", "ul", "ol", "menu", "dl")
+CONTAINERS = (BLOCKS | {"aside", "dialog", "menu"}) - LEVELS.keys()
+
 _TOKEN = re.compile(
     r"""<!--(?:.*?-->|.*)|<(?P<raw>script|style|noscript|template|textarea)\b(?:.*?</(?P=raw)\s*>|.*)"""
     r"""|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<fields>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>""", re.S | re.I)
@@ -57,16 +67,50 @@ def _is_left_out(name: str, fields: str, in_article: bool) -> bool:
     if name in ("html", "body", "article", "main") and "comment" not in fields:
         return False
     for field, value in _MARKS.findall(fields) if fields else ():
+        if in_article and field.lower() != "role":
+            if _is_whole_mark(name, field.lower(), value.lower()):
+                return True
+            continue
         words = set(_MARK_WORDS.findall(value.lower()))
         if words & (LEFT_OUT_ROLES if field.lower() == "role" else LEFT_OUT_MARKS):
             return True
     return False
 
 
+def _is_whole_mark(name: str, field: str, value: str) -> bool:
+    """Whether a class or id as a whole names something to leave out; ids of one word or of headings are link targets."""
+    if field == "id" and name in ("section", "h1", "h2", "h3", "h4", "h5", "h6"):
+        return False
+    for one in value.strip("\"'").split():
+        words = _MARK_WORDS.findall(one)
+        if len(words) > (field == "id") and LEFT_OUT_MARKS.intersection(words) and LEFT_OUT_MARKS.union(NEUTRAL_WORDS).issuperset(words):
+            return True
+    return False
+
+
+def _ends_without_tag(element: str, opened: Counter, name: str, is_end: bool) -> bool:
+    """Whether a tag ends an open element whose own end tag may be missing; ``opened`` counts containers inside it."""
+    if element == "head":
+        return name in ("head", "body", "html") if is_end else name not in ("head", "title")
+    if name in LEVELS:
+        nested = any(opened[other] for other in (LISTS if LEVELS[element] > 2 else LISTS[:1]))
+        return not nested and LEVELS[name] <= LEVELS[element]
+    if name not in CONTAINERS:
+        return False
+    if is_end and opened[name]:
+        opened[name] -= 1
+        return False
+    if not is_end and element != "p":
+        opened[name] += 1
+        return False
+    return True
+
+
 def text_blocks(page: str) -> tuple[list[str], bool]:
     """The page's blocks of text without what markup rules out, and whether they are a marked article."""
     every, marked, parts = [], [], []
     skipping, depth, article, at = "", 0, 0, 0
+    opened: Counter = Counter()
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -85,7 +129,14 @@ def text_blocks(page: str) -> tuple[list[str], bool]:
             if name == "br" and not skipping:
                 parts.append(" ")
             continue
-        if skipping:
+        if skipping in LEVELS or skipping == "head":
+            if not _ends_without_tag(skipping, opened, name, bool(token["end"])):
+                continue
+            own_end = token["end"] and name == skipping
+            skipping = ""
+            if own_end:
+                continue
+        elif skipping:
             if name == skipping:
                 depth += -1 if token["end"] else 1
                 if not depth:
@@ -97,6 +148,7 @@ def text_blocks(page: str) -> tuple[list[str], bool]:
             article = max(0, article - (name in ("article", "main")))
         elif not token["fields"].endswith("/") and _is_left_out(name, token["fields"], article > 0):
             skipping, depth = name, 1
+            opened.clear()
         elif name in ("article", "main"):
             article += 1
     if not skipping:

@@ -15,6 +15,23 @@ def test_article_without_its_surroundings():
     assert marked and blocks == ["Café & more".replace("&", "&amp;"), "One two three", "Four five", "1 < 2"]
 
 
+def test_left_out_elements_end_without_their_end_tag():
+    article = lambda inner: text_blocks(f"<html><head><title>T</title><body><article>{inner}</article><p>after")[0]
+    assert article('<p class="ad">Buy<p>one<p>two') == ["one", "two"]
+    assert article('<div><p class="ad">Buy <b>now</b></div>one') == ["one"]
+    assert article('<ul><li class="share">Tell<ul><li>x<li>y</ul> more<li>one</ul>two') == ["one", "two"]
+    assert article('<ul><li>one<li class="share">Tell <div>all</div></ul>two') == ["one", "two"]
+    assert article('<table><tr><td class="ad">Buy<table><tr><td>x</table><td>one<tr class="ad"><td>no</td><td>no<tr><td>two</table>three') == [
+        "one", "two", "three"]
+    assert article('<dl><dt class="ad">Buy<dd>one</dl>') == ["one"]
+
+
+def test_article_chapters_stay_whatever_their_link_target():
+    page = ('<article><section id="related-work"><h2 id="search">Search</h2><p class="social-history">one</section>'
+            '<div class="related-posts">More</div><div class="box ad">Buy</div></article>')
+    assert text_blocks(page) == (["Search", "one"], True)
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(200):
