@@ -57,6 +57,15 @@ def discover_workbooks(*sheet_tables: DataFrame) -> DataFrame:
             .where(F.col("kind").isNotNull()))
 
 
+def sales_period_start(source_file: Column) -> Column:
+    """The first day of the month, or of the whole year, that a sales export's name gives."""
+    name = path_part(source_file, -1)
+    month = F.initcap(F.lower(F.regexp_extract(name, rf"(?i)^Inventory Transaction Data ({_MONTHS})\s", 1)))
+    number = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), month).cast("int")
+    year = F.regexp_extract(name, r"(?i)^Inventory Transaction Data \D*(\d{4})", 1).try_cast("int")
+    return F.make_date(year, F.greatest(number, F.lit(1)), F.lit(1))
+
+
 def header_name(c: Column) -> Column:
     """Canonical column name of a header cell; null for a spacer (null header)."""
     key = F.lower(strip(c))
