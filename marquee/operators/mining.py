@@ -147,6 +147,31 @@ def segment_rules(weighted: DataFrame, train_segments: DataFrame, catalog: DataF
                         "support", "confidence", "lift", "leverage", "conviction")
 
 
+def pair_lifts(baskets: DataFrame, pairs: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add ``lift`` and ``baskets`` to given pairs (``antecedent, consequent``), without any threshold.
+
+    ``lift`` compares the weight of the group's baskets that hold both items with what
+    their single weights suggest: 0 when they never meet, null when either never occurs.
+    ``baskets`` counts the group's baskets. Each distinct basket is looked at once per pair.
+    """
+    group = list(group)
+    distinct = (baskets.where(F.col("weight") > 0).groupBy(*group, "items")
+                .agg(F.sum("weight").alias("weight"), F.count("*").alias("baskets")))
+    first, second = (F.array_contains("items", F.col(side)) for side in ("antecedent", "consequent"))
+
+    def total(holds: Column) -> Column:
+        return F.sum(F.when(holds, F.col("weight")))
+
+    counted = (pairs.select(*group, "antecedent", "consequent").distinct().join(distinct, group)
+               .groupBy(*group, "antecedent", "consequent")
+               .agg(F.sum("baskets").alias("baskets"), F.sum("weight").alias("_all"), total(first).alias("_first"),
+                    total(second).alias("_second"), F.coalesce(total(first & second), F.lit(0)).alias("_both")))
+    lift = F.col("_both").cast("double") * F.col("_all") / (F.col("_first").cast("double") * F.col("_second"))
+    return (pairs.join(counted.select(*group, "antecedent", "consequent", "baskets", lift.alias("lift")),
+                       [*group, "antecedent", "consequent"], "left")
+            .withColumn("baskets", F.coalesce("baskets", F.lit(0))))
+
+
 SHAPES = (("2->1", 2, 1), ("1->2", 1, 2), ("1->1", 1, 1))
 
 

@@ -17,6 +17,7 @@ from marquee.session import work_dir
 from marquee.settings import FOLDERS
 from marquee.sources import sinks
 from marquee.sources import workbooks as wb
+from marquee.sources.sinks import replaced, stored
 
 SALES_COLUMNS = ["source_file", "row_no", "folder", "site", "timestamp", "year", "item_class", "product_name",
                  "quantity", "price_aud"]
@@ -28,16 +29,6 @@ def _ws(spark: SparkSession, data_dir: str) -> Workspace:
     return Workspace.shared(spark, data_dir)
 
 
-def _stored(spark: SparkSession, like: DataFrame, path: str) -> DataFrame:
-    """Read a written table with the columns of ``like``, also when it has no rows and so no files."""
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
-
-
-def _write(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return _stored(df.sparkSession, df, path)
-
-
 def _ingest(spark, rows: DataFrame, files: DataFrame, clean, out_dir: str, columns: list[str]) -> DataFrame:
     fps = sinks.file_fingerprints(rows.join(files, "source_file", "left_semi"))
     todo = sinks.pending_files(fps, sinks.read_if_exists(spark, f"{out_dir}/manifest")).cache()
@@ -139,7 +130,7 @@ def mine_context_rules_job(spark: SparkSession, data_dir: str, out_dir: str) ->
      .write.mode("overwrite").partitionBy("context_id", "segment").parquet(f"{out_dir}/segment_rules"))
     ws.status_of("train").select("context_id", "status", "baskets").write.mode("overwrite") \
         .parquet(f"{out_dir}/status")
-    return _stored(spark, ws.rules, f"{out_dir}/rules").select(
+    return stored(ws.rules, f"{out_dir}/rules").select(
         "context_id", "antecedents", "consequents", "support", "confidence", "lift", "leverage", "conviction")
 
 
@@ -164,7 +155,7 @@ def export_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_forecast_schedule_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Clean the training schedule and the plan; write them, and rejected rows to a quarantine table."""
-    schedule = _write(baskets.clean_forecast_schedule(spark, data_dir), f"{out_dir}/schedule")
+    schedule = replaced(baskets.clean_forecast_schedule(spark, data_dir), f"{out_dir}/schedule")
     sinks.write_report(schedule.where(F.col("status") != "ok"), f"{out_dir}/quarantine/schedule",
                        "rejected schedule rows")
     return schedule
@@ -176,7 +167,7 @@ def clean_forecast_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_share_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write each product's share of its class's units."""
-    return _write(forecasting.product_share(spark, data_dir), f"{out_dir}/product_share")
+    return replaced(forecasting.product_share(spark, data_dir), f"{out_dir}/product_share")
 
 
 def product_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +176,7 @@ def product_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_plan_from_forecast_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the stock plan of the learned forecasts, one folder per site and class."""
-    return _write(learning.stock_plan_from_forecast(spark, data_dir), f"{out_dir}/stock_plan", "site", "item_class")
+    return replaced(learning.stock_plan_from_forecast(spark, data_dir), f"{out_dir}/stock_plan", "site", "item_class")
 
 
 def stock_plan_from_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

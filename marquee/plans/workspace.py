@@ -120,6 +120,12 @@ class Workspace:
     def expanded(self) -> DataFrame:
         return hourly.expand_occupancy(self.screenings)
 
+    @cached_property
+    def plan_expanded(self) -> DataFrame:
+        """The planned screenings by the hours their audience is in the house."""
+        named = wb.read_screenings(self.plan_rows, self.workbooks, ("plan",))
+        return hourly.expand_occupancy(self._keep(cleaning.clean_screenings(named)))
+
     @cached_property
     def basket_items(self) -> DataFrame:
         return self._keep(hourly.basket_items(self.clean_sales))
@@ -217,6 +223,18 @@ class Workspace:
         return mining.segment_rules(self.weighted_default, self.segments_of("train"), self.catalog,
                                     self.rule_params)
 
+    def everyone(self, folder: str) -> DataFrame:
+        """All baskets of a folder as the selection of one context without criteria, numbered 0."""
+        return self.baskets_of(folder).select(F.lit(0).cast("long").alias("context_id"), "site", "timestamp")
+
+    @cached_property
+    def overall_segment_rules(self) -> DataFrame:
+        """Pair rules of each catalogued segment over all training baskets."""
+        p = self.rule_params
+        weighted = self._keep(mining.weighted_baskets(self.everyone("train"), self.contents, self.recency(p.recency), p.weight_cap))
+        rules = mining.segment_rules(weighted, self.segments_of("train"), self.catalog, p)
+        return self._keep(rules.drop("context_id"))
+
     @cached_property
     def targets(self) -> DataFrame:
         return self.contexts.select(F.col("target").alias("target_class")).distinct()
@@ -224,9 +242,7 @@ class Workspace:
     def global_rules(self, recency: bool, min_lift: float) -> DataFrame:
         """Rules over all training baskets, independent of the requested contexts."""
         p = self.rule_params
-        everything = self.baskets_of("train").select(F.lit(0).cast("long").alias("context_id"),
-                                                      "site", "timestamp")
-        weighted = mining.weighted_baskets(everything, self.contents, self.recency(recency),
+        weighted = mining.weighted_baskets(self.everyone("train"), self.contents, self.recency(recency),
                                            p.weight_cap).drop("context_id")
         sets = mining.frequent_itemsets(weighted, [], p.min_support, p.max_len)
         return mining.association_rules(sets, [], p.min_confidence, min_lift)
