@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
@@ -208,6 +208,20 @@ def load_bundle(spark: SparkSession, path: str) -> tuple[PipelineModel, dict] |
     return PipelineModel.load(f"{path}/model"), manifest
 
 
+def scored_targets(frame: DataFrame, models: Mapping[str, PipelineModel], keys: Sequence[str],
+                   actuals: Mapping[str, str] | None = None) -> DataFrame:
+    """``keys, target, prediction`` (and ``actual``) for every row and model, from one pass over ``frame``.
+
+    ``actuals`` names each target's column of true values.
+    """
+    entries = []
+    for i, (target, model) in enumerate(models.items()):
+        frame = model.transform(frame).drop("features").withColumnRenamed("prediction", f"_prediction_{i}")
+        actual = [F.col(actuals[target]).cast("double").alias("actual")] if actuals else []
+        entries.append(F.struct(F.lit(target).alias("target"), F.col(f"_prediction_{i}").alias("prediction"), *actual))
+    return frame.select(*keys, F.inline(F.array(*entries)))
+
+
 def fit_many(jobs, workers: int = 4):
     """Run independent fits concurrently (each is its own set of Spark jobs)."""
     with ThreadPoolExecutor(max_workers=workers) as pool:

@@ -21,8 +21,9 @@ from marquee.functions.numeric import round_half_even
 from marquee.functions.sizing import bounded_values
 from marquee.operators import evaluate, forecast, learn, mining, recommend
 from marquee.operators import segments as seg
+from marquee.operators.forecast import HOUR_KEY
 from marquee.plans.workspace import Workspace
-from marquee.session import read_if_exists, store_dir, work_dir
+from marquee.session import cut, read_if_exists, store_dir, work_dir
 from marquee.settings import EvalParams, ForecastParams, RecParams
 
 
@@ -183,11 +184,29 @@ def model_inputs(features: list[str]) -> list[str]:
     return learn.model_inputs(features)
 
 
+def _once(ws: Workspace, name: str, build):
+    """What ``build`` gives, made once per workspace."""
+    if name not in ws.__dict__:
+        ws.__dict__[name] = build()
+    return ws.__dict__[name]
+
+
 def _forecast_store(ws: Workspace) -> str:
-    version = learn.content_version(ws.revenue_frame, ["site", "session_date", "hour", "revenue", "total_admits"])
-    key = learn.stable_key(version.first()["version"], ws.demand_classes, asdict(learn.TreeParams()),
-                           asdict(ForecastParams()))
-    return f"{store_dir(ws.spark, 'forecast')}/{key}"
+    """Where the models of these training tables and parameters are; any other training data has another place."""
+    def place():
+        tables = [(ws.revenue_frame, [*HOUR_KEY, "revenue"]), (ws.train_features, [*HOUR_KEY, "feature", "value"]),
+                  (ws.demand_frame, HOUR_KEY), (ws.class_demand, ["site", "sale_date", "hour", "item_class", "units"])]
+        versions = [learn.content_version(table, columns).first()["version"] for table, columns in tables]
+        key = learn.stable_key(versions, asdict(learn.TreeParams()), asdict(ForecastParams()))
+        return f"{store_dir(ws.spark, 'forecast')}/{key}"
+    return _once(ws, "_forecast_store", place)
+
+
+def _save(ws: Workspace, path: str, train: DataFrame, inputs: list[str], label: str, features: list[str], target: str):
+    """Fit one model, save it with its features and the mean of what it learned, and load it as later sessions do."""
+    model = learn.regressor_pipeline(inputs, label, learn.TreeParams()).fit(train)
+    learn.save_bundle(ws.spark, model, path, features, target, {"label": label, "training_mean": train.agg(F.avg(label)).first()[0]})
+    return learn.load_bundle(ws.spark, path)
 
 
 def _split(df: DataFrame, params: ForecastParams):
@@ -198,9 +217,10 @@ def _split(df: DataFrame, params: ForecastParams):
 
 
 def _revenue_training(ws: Workspace):
-    names = feature_list(ws)
-    wide = learn.wide_frame(ws.revenue_frame, ws.train_features, names).persist()
-    return names, wide
+    def build():
+        names = feature_list(ws)
+        return names, cut(learn.wide_frame(ws.revenue_frame, ws.train_features, names))
+    return _once(ws, "_revenue_training", build)
 
 
 def revenue_model(ws: Workspace):
@@ -211,9 +231,7 @@ def revenue_model(ws: Workspace):
     train, valid = _split(wide, params)
     bundle = learn.load_bundle(ws.spark, path)
     if bundle is None:
-        model = learn.regressor_pipeline(model_inputs(names), "revenue", learn.TreeParams()).fit(train)
-        learn.save_bundle(ws.spark, model, path, names, "revenue")
-        bundle = learn.load_bundle(ws.spark, path)
+        bundle = _save(ws, path, train, model_inputs(names), "revenue", names, "revenue")
     return bundle, wide, train, valid
 
 
@@ -242,6 +260,10 @@ def train_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _class_training(ws: Workspace):
+    return _once(ws, "_class_training", lambda: _class_frame(ws))
+
+
+def _class_frame(ws: Workspace):
     names = feature_list(ws)
     classes = ws.demand_classes
     targets = (ws.class_demand.groupBy("site", F.col("sale_date").alias("session_date"), "hour")
@@ -250,8 +272,8 @@ def _class_training(ws: Workspace):
     frame = frame.join(targets, ["site", "session_date", "hour"], "left")
     frame = frame.select(*[c for c in frame.columns if c not in classes],
                          *[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).alias(f"units_{i}")
-                           for i, c in enumerate(classes)]).persist()
-    return names, classes, frame
+                           for i, c in enumerate(classes)])
+    return names, classes, cut(frame)
 
 
 def class_models(ws: Workspace):
@@ -267,10 +289,7 @@ def class_models(ws: Workspace):
             path = f"{root}/class_{i}"
             bundle = learn.load_bundle(ws.spark, path)
             if bundle is None:
-                label = f"units_{i}"
-                model = learn.regressor_pipeline(inputs, label, learn.TreeParams()).fit(train)
-                learn.save_bundle(ws.spark, model, path, names + ["revenue"], c, {"label": label})
-                bundle = learn.load_bundle(ws.spark, path)
+                bundle = _save(ws, path, train, inputs, f"units_{i}", names + ["revenue"], c)
             return c, bundle
         return run
 
@@ -278,6 +297,16 @@ def class_models(ws: Workspace):
     return bundles, names, frame, train, valid
 
 
+def saved_models(ws: Workspace) -> dict:
+    """All saved models of this training data with their manifests, by target; fitted first where none are saved."""
+    root = _forecast_store(ws)
+    places = {"revenue": f"{root}/revenue"} | {c: f"{root}/classes/class_{i}" for i, c in enumerate(ws.demand_classes)}
+    found = {target: learn.load_bundle(ws.spark, path) for target, path in places.items()}
+    if found["revenue"] is None:
+        found["revenue"] = revenue_model(ws)[0]
+    return found if None not in found.values() else found | class_models(ws)[0]
+
+
 def train_class_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One boosted-tree regressor per food class, from schedule features plus hourly revenue."""
     ws = _ws(spark, data_dir)
@@ -369,16 +398,9 @@ def predict_class_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     base = (_plan_frame(ws, names).join(revenue.select("site", "session_date", "hour", "total_session_revenue"),
                                         ["site", "session_date", "hour"])
             .withColumn("revenue", F.col("total_session_revenue").cast("double")))
-    parts = []
-    for c, (model, manifest) in sorted(bundles.items()):
-        parts.append(model.transform(base).select(
-            "site", "session_date", "hour", F.lit(c).alias("item_class"),
-            F.col("total_session_revenue").alias("predicted_revenue"),
-            round_half_even(F.col("prediction")).cast("long").alias("units")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    scored = learn.scored_targets(base, {c: model for c, (model, _) in sorted(bundles.items())}, [*HOUR_KEY, "total_session_revenue"])
+    return scored.select(*HOUR_KEY, F.col("target").alias("item_class"), F.col("total_session_revenue").alias("predicted_revenue"),
+                         round_half_even(F.col("prediction")).cast("long").alias("units"))
 
 
 def forecast_schedule_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -397,27 +419,16 @@ def forecast_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_residuals(ws: Workspace) -> DataFrame:
-    params = ForecastParams()
+    """Actual and predicted values of the validation hours; class models get both actual and predicted revenue."""
     (rmodel, _), wide, _, rvalid = revenue_model(ws)
-    rev = rmodel.transform(rvalid).select(
-        "site", "session_date", "hour", F.lit("revenue").alias("target"), F.lit("actual").alias("feed"),
-        F.col("revenue").alias("actual"), F.col("prediction").alias("predicted"))
+    rev = rmodel.transform(rvalid).select(*HOUR_KEY, F.lit("actual").alias("feed"), F.lit("revenue").alias("target"),
+                                          F.col("prediction").alias("predicted"), F.col("revenue").alias("actual"))
     bundles, names, frame, _, cvalid = class_models(ws)
-    scored_rev = rmodel.transform(cvalid.drop("prediction")).select(
-        "site", "session_date", "hour", round_half_even(F.col("prediction")).alias("_pred_rev"))
-    fed = cvalid.join(scored_rev, ["site", "session_date", "hour"])
-    parts = [rev]
-    for c, (model, manifest) in sorted(bundles.items()):
-        label = manifest["label"]
-        for feed, frame_in in (("actual", cvalid),
-                               ("predicted", fed.withColumn("revenue", F.col("_pred_rev")).drop("_pred_rev"))):
-            parts.append(model.transform(frame_in).select(
-                "site", "session_date", "hour", F.lit(c).alias("target"), F.lit(feed).alias("feed"),
-                F.col(label).alias("actual"), round_half_even(F.col("prediction")).alias("predicted")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    del params
+    fed = rmodel.transform(cvalid).drop("features", "revenue").withColumn("revenue", round_half_even(F.col("prediction"))).drop("prediction")
+    both = cvalid.withColumn("feed", F.lit("actual")).unionByName(fed.withColumn("feed", F.lit("predicted")))
+    classes = learn.scored_targets(both, {c: model for c, (model, _) in sorted(bundles.items())}, [*HOUR_KEY, "feed"],
+                                   {c: manifest["label"] for c, (_, manifest) in bundles.items()})
+    out = rev.unionByName(classes.withColumn("predicted", round_half_even(F.col("prediction"))).drop("prediction"))
     return out.withColumn("residual", F.col("actual") - F.col("predicted"))
 
 

@@ -9,7 +9,6 @@ and a lost executor re-reads the checkpoint instead of the raw exports.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.sizing import bounded_values
 from marquee.operators import cleaning, hourly, mining, segments
-from marquee.session import cut, local_path
+from marquee.session import cut, read_if_exists
 from marquee.settings import FOLDERS, RuleParams
 from marquee.sources import workbooks as wb
 from marquee.sources.tables import read_table
@@ -26,17 +25,19 @@ from marquee.sources.tables import read_table
 _SHARED: dict = {}
 
 
-def _data_version(data_dir: str) -> tuple:
-    """Modification times and sizes of the raw tables, when they are local files."""
-    stamp = []
-    for name in ("ledger_rows", "session_rows", "plan_rows", "context_requests"):
-        path = os.path.join(local_path(data_dir), f"{name}.parquet")
-        try:
-            st = os.stat(path)
-            stamp.append((name, st.st_mtime_ns, st.st_size))
-        except OSError:
-            stamp.append((name, None, None))
-    return tuple(stamp)
+RAW_TABLES = ("ledger_rows", "session_rows", "plan_rows", "context_requests")
+
+
+def _data_version(spark: SparkSession, data_dir: str) -> tuple:
+    """What tells a later state of the raw tables from this one: their files' number, sizes and times.
+
+    Spark lists the files, so this works wherever the tables can be read from.
+    """
+    files = read_if_exists(spark, f"{data_dir}/{{{','.join(RAW_TABLES)}}}.parquet", "binaryFile")
+    if files is None:
+        return ()
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.max("modificationTime"),
+                           F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
 class Workspace:
@@ -44,7 +45,7 @@ class Workspace:
     def shared(cls, spark: SparkSession, data_dir: str) -> "Workspace":
         """The workspace of ``data_dir`` for this session, reused while the raw tables are unchanged."""
         key = (id(spark), data_dir)
-        version = _data_version(data_dir)
+        version = _data_version(spark, data_dir)
         hit = _SHARED.get(key)
         if hit is None or hit[0] != version:
             hit = (version, cls(spark, data_dir))

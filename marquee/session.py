@@ -65,8 +65,12 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def store_dir(spark: SparkSession, purpose: str) -> str:
-    """A stable folder under the checkpoint root, reused across runs (model and context stores)."""
-    return f"{checkpoint_root(spark)}/marquee/{purpose}"
+    """A folder that later sessions find again (model and context stores).
+
+    Spark gives every session a checkpoint folder of its own inside the configured one;
+    stores lie beside those.
+    """
+    return f"{checkpoint_root(spark).rsplit('/', 1)[0]}/marquee-stores/{purpose}"
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -80,16 +84,6 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access on local folders."""
-    if uri.startswith("file:"):
-        path = uri[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    return uri
-
-
 def read_if_exists(spark: SparkSession, uri: str, fmt: str = "parquet") -> DataFrame | None:
     """Read a stored table, or ``None`` when nothing has been written there yet."""
     try:
