@@ -21,11 +21,10 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.sizing import bounded_values
+from marquee.functions.numbering import with_row_numbers
 from marquee.session import read_if_exists
 
 BASKET = ["site", "timestamp"]
-INT_LIMIT = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -54,19 +53,9 @@ def stable_key(*parts) -> str:
 
 
 def basket_ids(ratings: DataFrame) -> DataFrame:
-    """Integer user ids for baskets: site index x span of hours + hours since the first basket.
-
-    The site list is a small vocabulary; no global sort or single-partition window is needed.
-    """
-    sites = bounded_values(ratings, "site")
-    site_index = F.create_map(*[x for i, s in enumerate(sites) for x in (F.lit(s), F.lit(i))])
-    first = ratings.agg(F.min("timestamp")).scalar()
-    span = ratings.agg(F.timestamp_diff("HOUR", F.min("timestamp"), F.max("timestamp")) + 1).first()[0] or 1
-    if span * max(len(sites), 1) > INT_LIMIT:
-        raise ValueError("basket ids do not fit in 32 bits; split the job by site")
-    return ratings.withColumn(
-        "user", (site_index[F.col("site")] * F.lit(span) + F.timestamp_diff("HOUR", first, F.col("timestamp")))
-        .cast("int"))
+    """Add dense integer user ids, one for each basket that has ratings."""
+    users = with_row_numbers(ratings.select(*BASKET).distinct(), "user", *BASKET)
+    return ratings.join(users.withColumn("user", F.col("user").cast("int")), BASKET)
 
 
 def item_ids(ratings: DataFrame) -> DataFrame:

@@ -172,19 +172,15 @@ def pair_lifts(baskets: DataFrame, pairs: DataFrame, group: Sequence[str]) -> Da
             .withColumn("baskets", F.coalesce("baskets", F.lit(0))))
 
 
-SHAPES = (("2->1", 2, 1), ("1->2", 1, 2), ("1->1", 1, 1))
+# Numbers of classes bought and offered with them.
+SHAPES = ((2, 1), (1, 2), (1, 1))
 
 
-def top_combos(rules: DataFrame, k: int = 10) -> DataFrame:
+def top_combos(rules: DataFrame, k: int = 10, shapes: Sequence[tuple[int, int]] = SHAPES) -> DataFrame:
     """Best rules of each shape per context by lift, then confidence, then item names."""
-    parts = []
-    for name, n_a, n_c in SHAPES:
-        parts.append(rules.where((F.size("antecedents") == n_a) & (F.size("consequents") == n_c))
-                     .withColumn("shape", F.lit(name)))
-    shaped = parts[0]
-    for p in parts[1:]:
-        shaped = shaped.unionByName(p)
-    shaped = (shaped.withColumn("combo_base_items", F.array_join("antecedents", ", "))
+    shape = F.concat(F.size("antecedents").cast("string"), F.lit("->"), F.size("consequents").cast("string"))
+    shaped = (rules.withColumn("shape", shape).where(F.col("shape").isin([f"{bought}->{offered}" for bought, offered in shapes]))
+              .withColumn("combo_base_items", F.array_join("antecedents", ", "))
               .withColumn("combo_add_on_items", F.array_join("consequents", ", ")))
     order = Window.partitionBy("context_id", "shape").orderBy(
         F.desc("lift"), F.desc("confidence"), F.asc("combo_base_items"), F.asc("combo_add_on_items"))

@@ -81,19 +81,21 @@ def learned_recommendations(ws: Workspace) -> DataFrame:
 
 
 def recommend_for_context_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the flat recommendation table (by context), the partner table and products per partner."""
+    """Write the flat recommendation table (by context), the partner table and products per partner.
+
+    A context without partners, or a partner without products, keeps a row whose ``note``
+    tells why it is empty.
+    """
     ws = _ws(spark, data_dir)
     flat = learned_recommendations(ws)
     flat.write.mode("overwrite").partitionBy("context_id").parquet(f"{out_dir}/recommendations")
     written = spark.read.parquet(f"{out_dir}/recommendations").withColumn(
         "context_id", F.col("context_id").cast("long"))
-    partners = (written.where(F.col("partner_class").isNotNull())
-                .select("context_id", "target_class", "partner_class", "class_rank", "partner_support",
-                        "partner_confidence", "partner_lift", "partner_class_score").distinct())
+    note = F.when(F.col("status") != "ok", F.col("status")).alias("note")
+    partners = written.select("context_id", "target_class", "partner_class", "class_rank", "partner_support", "partner_confidence",
+                              "partner_lift", "partner_class_score", F.when(F.col("partner_class").isNull(), note).alias("note")).distinct()
     partners.write.mode("overwrite").partitionBy("context_id").parquet(f"{out_dir}/partners")
-    products = written.where(F.col("partner_class").isNotNull()).select(
-        "context_id", "partner_class", "product", "sku_rank", "product_score",
-        F.when(F.col("product").isNull(), F.lit("no products recommended")).alias("note"))
+    products = written.select("context_id", "partner_class", "product", "sku_rank", "product_score", note)
     products.write.mode("overwrite").partitionBy("context_id", "partner_class").parquet(f"{out_dir}/products")
     return written.select(*flat.columns)
 

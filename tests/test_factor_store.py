@@ -1,7 +1,7 @@
 """The factor store when several contexts ask for the same audience."""
 
 from marquee.functions.dates import whole_hour
-from marquee.operators.learn import AlsParams, als_factors
+from marquee.operators.learn import AlsParams, als_factors, basket_ids
 
 
 def test_contexts_with_equal_criteria_get_full_factors(spark, tmp_path):
@@ -22,3 +22,13 @@ def test_contexts_with_equal_criteria_get_full_factors(spark, tmp_path):
 def test_hours_that_are_no_hours(spark):
     cells = spark.createDataFrame([("17",), ("9.0",), ("inf",), ("99999999999",), ("Result",), (None,)], "cell string")
     assert [r[0] for r in cells.coalesce(1).select(whole_hour(cells.cell)).collect()] == [17, 9, None, None, None, None]
+
+
+def test_baskets_are_numbered_without_gaps(spark):
+    rows = [(f"site_{site}", hour, item) for site in range(7) for hour in range(30) for item in ("a", "b")]
+    ratings = spark.createDataFrame(rows, "site string, hour int, item string").selectExpr(
+        "site", "timestamp_ntz '2024-01-01' + make_interval(0, 0, 0, 0, hour) timestamp", "item")
+    got = basket_ids(ratings.repartition(5)).collect()
+    users = {(r.site, r.timestamp): r.user for r in got}
+    assert len(got) == len(rows) and [users[key] for key in sorted(users)] == list(range(7 * 30))
+    assert basket_ids(ratings.limit(0)).collect() == []
