@@ -239,10 +239,14 @@ def accuracy_band(resid: DataFrame, band: float = 0.1) -> DataFrame:
 
 
 def sample_predictions(resid: DataFrame, params: ForecastParams = ForecastParams()) -> DataFrame:
-    """A repeatable random sample without replacement: seeded hash order, first n per target."""
+    """A repeatable random sample without replacement: seeded hash order, first n per target.
+
+    The larger limit is a constant, so every task passes on that many rows of a target at most.
+    """
     order = Window.partitionBy("target").orderBy(F.xxhash64(F.lit(params.seed), *HOUR_KEY, "target"), *HOUR_KEY)
     n = F.when(F.col("target") == "revenue", F.lit(params.sample_revenue)).otherwise(F.lit(params.sample_class))
-    return (resid.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= n).drop("_r"))
+    most = max(params.sample_revenue, params.sample_class)
+    return resid.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= most).where(F.col("_r") <= n).drop("_r")
 
 
 def product_share(ledger: DataFrame) -> DataFrame:

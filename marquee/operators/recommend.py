@@ -9,11 +9,11 @@ Pair tables are bounded by the item vocabulary of one context and level
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-from marquee.functions.vectors import cosine, mean_vector
+from marquee.functions.vectors import cosine, dot, mean_vector, norm
 from marquee.settings import SLOT_NAMES, RecParams
 
 BASKET = ["site", "timestamp"]
@@ -66,11 +66,35 @@ def item_cosine(vectors: DataFrame) -> DataFrame:
             .select("context_id", "level", "item_a", "item_b", cosine(F.col("_va"), F.col("_vb")).alias("cosine")))
 
 
-def similar_items(cosines: DataFrame, k: int = 40) -> DataFrame:
-    order = Window.partitionBy("context_id", "level", "item_a").orderBy(F.desc("cosine"), F.asc("item_b"))
-    return (cosines.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("context_id", "level", F.col("item_a").alias("item"), F.col("item_b").alias("neighbour"),
-                    "rank", "cosine"))
+# Items compared at a time.
+BLOCK_ITEMS = 256
+
+
+def similar_items(vectors: DataFrame, k: int = 40, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """Each item's ``k`` nearest items of its context and level by cosine, then by name.
+
+    Items are compared with whole blocks of others. A block gives back a short list, and
+    an item's short lists are merged, so pairs of items never become rows.
+    """
+    group = ["context_id", "level"]
+    sizes = vectors.groupBy(*group).agg(F.ceil(F.count("*") / block_items).alias("_blocks"))
+    items = vectors.withColumn("norm", norm(F.col("vector")))
+    blocks = (items.join(sizes, group).groupBy(*group, F.pmod(F.xxhash64("item"), F.col("_blocks")).alias("_block"))
+              .agg(F.collect_list(F.struct("item", "vector", "norm")).alias("others")).drop("_block"))
+
+    def compared(other: Column) -> Column:
+        size = F.col("norm") * other["norm"]
+        value = F.coalesce(F.when(size > 0, dot(F.col("vector"), other["vector"]) / size), F.lit(0.0))
+        return F.struct((-value).alias("distance"), other["item"].alias("neighbour"))
+
+    def nearest(lists: Column) -> Column:
+        return F.slice(F.array_sort(lists), 1, k)
+
+    others = F.filter("others", lambda other: other["item"] != F.col("item"))
+    short = items.join(blocks, group).select(*group, "item", nearest(F.transform(others, compared)).alias("near"))
+    merged = short.groupBy(*group, "item").agg(nearest(F.flatten(F.collect_list("near"))).alias("near"))
+    return (merged.select(*group, "item", F.posexplode("near").alias("_place", "_near"))
+            .select(*group, "item", "_near.neighbour", (F.col("_place") + 1).alias("rank"), (-F.col("_near.distance")).alias("cosine")))
 
 
 def partner_candidates(rules: DataFrame, ctx: DataFrame) -> DataFrame:

@@ -130,7 +130,7 @@ def item_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recommend.similar_items(recommend.item_cosine(_ws(spark, data_dir).standin_vectors), 40)
+    return recommend.similar_items(_ws(spark, data_dir).standin_vectors, RecParams().neighbours)
 
 
 def _partners(ws: Workspace, params: RecParams = RecParams()) -> DataFrame:

@@ -9,6 +9,7 @@ from boosted-tree models.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import forecast
 from marquee.plans.workspace import Workspace
@@ -46,9 +47,10 @@ def expand_run_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly features of the training schedule and of the plan."""
+    """Hourly features of the training schedule and of the plan, told apart by ``folder``."""
     ws = _ws(spark, data_dir)
-    return ws.train_features.unionByName(ws.plan_features)
+    return (ws.train_features.select(F.lit("train").alias("folder"), "*")
+            .unionByName(ws.plan_features.select(F.lit("plan").alias("folder"), "*")))
 
 
 def revenue_frame(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,8 +150,8 @@ CLEAN_FORECAST_SCHEDULE_SQL = (f"WITH {SCHEDULE_CTE} SELECT * FROM train_schedul
                                "UNION ALL SELECT * FROM plan_schedule")
 EXPAND_RUN_HOURS_SQL = (f"WITH {SCHEDULE_CTE} SELECT * FROM train_schedule_runs "
                         "UNION ALL SELECT * FROM plan_schedule_runs")
-SCHEDULE_FEATURES_SQL = (f"WITH {SCHEDULE_CTE} SELECT * FROM train_schedule_features "
-                         "UNION ALL SELECT * FROM plan_schedule_features")
+SCHEDULE_FEATURES_SQL = (f"WITH {SCHEDULE_CTE} SELECT 'train' AS folder, * FROM train_schedule_features "
+                         "UNION ALL SELECT 'plan', * FROM plan_schedule_features")
 
 FRAMES_CTE = LEDGER_CTE + "," + SCHEDULE_CTE + """,
 revenue_frame AS (

@@ -68,7 +68,7 @@ def test_similar_items_are_the_top_of_the_cosines(spark):
         [(1, "class", f"I{i}", [float(i % 3), float(i % 5), 1.0]) for i in range(12)],
         "context_id bigint, level string, item string, vector array<double>")
     cos = recommend.item_cosine(vecs)
-    got = recommend.similar_items(cos, 4).collect()
+    got = recommend.similar_items(vecs, 4, block_items=3).collect()
     all_pairs = {}
     for r in cos.collect():
         all_pairs.setdefault(r.item_a, []).append((-r.cosine, r.item_b))

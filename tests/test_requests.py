@@ -6,7 +6,8 @@ from dataclasses import replace
 import pytest
 from exports import day, sales_file, session_file, write_folder
 from marquee.operators import learn
-from marquee.plans.requests import PairingQuestion, recommend_on_request_job
+from marquee.plans.requests import ForecastQuestion, PairingQuestion, asked_hours, recommend_on_request_job, summed_forecast
+from pyspark.sql import functions as F
 
 CHIPS, WATER, ICE = "SNACK - CHIPS", "DRINKS", "ICE CREAMS - OTHER"
 BASE = PairingQuestion(" popcorn", {"genre": ["drama ", "WAR"]}, min_support=0.05, min_confidence=0.1, min_lift=0.5, rank_by="lift",
@@ -72,3 +73,37 @@ def test_questions_without_an_answer(answer):
         rows, bundles = answer(**changes)
         assert [(r.status, r.partner_class, r["product"]) for r in rows] == [(status, None, None)]
     assert bundles == []
+
+
+HOURS = [("s1", "2025-04-11", 12, 10), ("s1", "2025-04-11", 13, 20), ("s1", "2025-04-12", 12, 30), ("s2", "2025-04-12", 20, 40), ("s2", "2025-04-13", 21, 50)]
+
+
+def planned(spark, rows, columns):
+    return spark.createDataFrame(rows, f"site string, session_date string, hour int, {columns}").withColumn("session_date", F.col("session_date").cast("date"))
+
+
+def test_each_bound_of_a_forecast_question(spark):
+    hours = planned(spark, HOURS, "total_admits long")
+    screenings = planned(spark, [("s1", "2025-04-11", 12, "Drama ", "English"), ("s1", "2025-04-12", 12, "DRAMA", "Hindi"),
+                                 ("s1", "2025-04-12", 12, "WAR", "ENGLISH"), ("s2", "2025-04-12", 20, "WAR", None)], "genre string, language string")
+
+    def asked(**bounds):
+        return sorted(r.total_admits for r in asked_hours(hours, screenings, ForecastQuestion(**bounds)).collect())
+
+    assert asked() == [10, 20, 30, 40, 50]
+    assert asked(sites=["s2"]) == [40, 50]
+    assert asked(first_date="2025-04-12") == [30, 40, 50] and asked(last_date="2025-04-12") == [10, 20, 30, 40]
+    assert asked(first_hour=13) == [20, 40, 50] and asked(last_hour=12) == [10, 30]
+    assert asked(genres=[" drama"]) == [10, 30] and asked(languages=["english"]) == [10, 30]
+    assert asked(genres=["war"], languages=["hindi"]) == [30]  # different screenings of one hour
+
+
+def test_sums_over_the_asked_hours(spark):
+    hours = planned(spark, HOURS[:4], "total_admits long")
+    revenue = planned(spark, [(*key, 100 * admits) for *key, admits in HOURS], "total_session_revenue long")
+    units = planned(spark, [(*key, c, admits) for *key, admits in HOURS for c in ("POPCORN", "DRINKS")], "item_class string, units long")
+    rows = summed_forecast(hours, revenue, units, [" popcorn ", "Nachos"]).collect()
+    assert sorted(map(tuple, rows), key=str) == [("s1", "NACHOS", 3, 60, 6000, None), ("s1", "POPCORN", 3, 60, 6000, 60),
+                                                 ("s2", "NACHOS", 1, 40, 4000, None), ("s2", "POPCORN", 1, 40, 4000, 40)]
+    assert sorted((r.site, r.item_class, r.units) for r in summed_forecast(hours, revenue, units, []).collect()) == [
+        ("s1", "DRINKS", 60), ("s1", "POPCORN", 60), ("s2", "DRINKS", 40), ("s2", "POPCORN", 40)]
