@@ -73,19 +73,23 @@ def fit_als(ratings: DataFrame, rank: int, params: AlsParams) -> ALSModel:
 
 
 def als_factors(spark: SparkSession, interactions: DataFrame, context_keys: DataFrame, store: str,
-                params: AlsParams = AlsParams(), workers: int = 4) -> DataFrame:
+                params: AlsParams = AlsParams(), workers: int = 4, failures: dict[str, str] | None = None) -> DataFrame:
     """Item factors per context and level from implicit ALS (baskets are users).
 
     ``context_keys`` has context_id and context_key (criteria and data version).
     Contexts with equal criteria share a model: it is fitted once, saved under
     ``store/<key>/<level>`` without a context, and reused when already there.
+
+    A failed fit ends the job, unless ``failures`` is given: then its context_key and
+    message are put there, and the other contexts' factors are returned.
     """
     ids = item_ids(interactions)
     rated = basket_ids(interactions).join(ids, ["level", "item"])
     versions = content_version(interactions, ["site", "timestamp", "item", "rating"], ["context_id", "level"])
-    wanted = [(r["context_id"], r["level"], stable_key("shared", r["context_key"], r["version"], asdict(params)))
-              for r in versions.join(context_keys, "context_id").collect()]
+    rows = versions.join(context_keys, "context_id").collect()  # one for each context and level
+    wanted = [(r["context_id"], r["level"], stable_key("shared", r["context_key"], r["version"], asdict(params))) for r in rows]
     jobs = {(level, key): context_id for context_id, level, key in wanted}
+    key_of = {r["context_id"]: r["context_key"] for r in rows}
     rated = rated.select("context_id", "level", "user", "item_id", "item", "rating").persist()
 
     def run(job):
@@ -103,14 +107,23 @@ def als_factors(spark: SparkSession, interactions: DataFrame, context_keys: Data
          .write.mode("overwrite").parquet(f"{path}/factors"))
         return f"{path}/factors"
 
+    def run_or_note(job):
+        if failures is None:
+            return run(job)
+        try:
+            return run(job)
+        except Exception as error:
+            failures[key_of[job[1]]] = str(error)
+
     try:
         with ThreadPoolExecutor(max_workers=workers) as pool:
-            paths = list(pool.map(run, jobs.items()))
+            paths = [path for path in pool.map(run_or_note, jobs.items()) if path]
     finally:
         rated.unpersist()
     if not paths:
         return spark.createDataFrame([], "context_id bigint, level string, item string, factors array<float>")
     factors = spark.read.schema("model_key string, level string, item string, factors array<float>").parquet(*paths)
+    wanted = [row for row in wanted if key_of[row[0]] not in (failures or {})]
     contexts = spark.createDataFrame(wanted, "context_id bigint, level string, model_key string")
     return contexts.join(factors, ["model_key", "level"]).select("context_id", "level", "item", "factors")
 

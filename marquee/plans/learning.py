@@ -10,6 +10,7 @@ and new data refits them.
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import asdict
 
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -27,6 +28,9 @@ from marquee.session import cut, read_if_exists, store_dir, work_dir
 from marquee.settings import EvalParams, ForecastParams, RecParams
 
 
+log = logging.getLogger("marquee")
+
+
 def _ws(spark: SparkSession, data_dir: str) -> Workspace:
     return Workspace.shared(spark, data_dir)
 
@@ -120,55 +124,45 @@ def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_recommendations_job(spark, data_dir, work_dir(spark, "evaluate"))
 
 
+STORED = ("rules", "segment_rules", "combos")
+
+
 def materialize_contexts_job(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
     """Store rules, segment rules, combos and factors of every usable context under its key.
 
-    Keys already in the store's manifest are reused; a failed batch is reported
-    with status 'failed' and nothing is recorded for it.
+    Keys already in the store's manifest are reused. A context whose factors cannot be
+    fitted is logged and gets status 'failed', and nothing is stored for it; the others are.
     """
     ws = _ws(spark, data_dir)
-    keys = context_keys(ws)
-    status = ws.status_of("train").select("context_id", "status", "baskets")
-    manifest = read_if_exists(spark, f"{store}/manifest")
-    keyed = keys.join(status, "context_id")
-    stored = (manifest.select("context_key").distinct() if manifest is not None
-              else spark.createDataFrame([], "context_key string"))
-    todo = keyed.where(F.col("status") == "ok").join(stored, "context_key", "left_anti")
-    todo_ids = bounded_values(todo, "context_id")
-    failed: list = []
-    if todo_ids:
-        chosen = F.col("context_id").isin(todo_ids)
-        # Contexts with equal criteria share a key; one of them stands for all.
-        k = keys.where(chosen).groupBy("context_key").agg(F.min("context_id").alias("context_id"))
-        rules = ws.rules.where(chosen).join(k, "context_id")
-        seg_rules = ws.segment_rules.where(chosen).join(k, "context_id")
-        combos = mining.top_combos(ws.rules.where(chosen), 10).join(k, "context_id")
-        try:
-            for name, table in (("rules", rules), ("segment_rules", seg_rules), ("combos", combos)):
-                (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("context_key").parquet(f"{store}/{name}"))
-            _factors(ws)
-            counts = (k.join(rules.groupBy("context_key").count().withColumnRenamed("count", "rules"),
-                             "context_key", "left")
-                      .join(seg_rules.groupBy("context_key").count().withColumnRenamed("count", "segment_rules"),
-                            "context_key", "left")
-                      .join(combos.groupBy("context_key").count().withColumnRenamed("count", "combos"),
-                            "context_key", "left")
-                      .select("context_key", *[F.coalesce(F.col(c), F.lit(0)).alias(c)
-                                               for c in ("rules", "segment_rules", "combos")]))
-            counts.write.mode("append").parquet(f"{store}/manifest")
-        except Exception:
-            failed = todo_ids
+    keyed = cut(context_keys(ws).join(ws.status_of("train").select("context_id", "status", "baskets"), "context_id"))
+    todo = keyed.where(F.col("status") == "ok")
     manifest = read_if_exists(spark, f"{store}/manifest")
-    counts = (manifest.groupBy("context_key").agg(*[F.max(c).alias(c) for c in ("rules", "segment_rules", "combos")])
-              if manifest is not None else spark.createDataFrame(
-                  [], "context_key string, rules bigint, segment_rules bigint, combos bigint"))
-    state = F.when(F.col("context_id").isin(failed or [-1]), F.lit("failed")).otherwise(F.col("status"))
-    ok = state == "ok"
-    return (keyed.join(counts, "context_key", "left")
-            .select("context_id", "context_key", state.alias("status"), "baskets",
-                    *[F.when(ok, F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).cast("long").alias(c)
-                      for c in ("rules", "segment_rules", "combos")]))
+    if manifest is not None:
+        todo = todo.join(manifest.select("context_key"), "context_key", "left_anti")
+    # Contexts with equal criteria share a key; one of them stands for all.
+    chosen = cut(todo.groupBy("context_key").agg(F.min("context_id").alias("context_id")))
+    failures: dict[str, str] = {}
+    if not chosen.isEmpty():
+        ratings = ws.interactions.join(chosen.select("context_id"), "context_id", "left_semi")
+        factors = learn.als_factors(spark, ratings, chosen, store_dir(spark, "als"), failures=failures)
+        for key, message in failures.items():
+            log.warning("factors of context %s failed: %s", key, message)
+        chosen = chosen.where(~F.col("context_key").isin(list(failures)))
+        tables = {"rules": ws.rules, "segment_rules": ws.segment_rules, "combos": mining.top_combos(ws.rules, 10), "factors": factors}
+        counts = chosen.select("context_key")
+        for name, table in tables.items():
+            mine = table.join(chosen, "context_id")
+            (mine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("context_key").parquet(f"{store}/{name}"))
+            if name in STORED:
+                counts = counts.join(mine.groupBy("context_key").agg(F.count("*").alias(name)), "context_key", "left")
+        counts.fillna(0, list(STORED)).write.mode("append").parquet(f"{store}/manifest")
+        manifest = spark.read.parquet(f"{store}/manifest")
+    counts = (manifest.groupBy("context_key").agg(*[F.max(c).alias(c) for c in STORED]) if manifest is not None
+              else spark.createDataFrame([], "context_key string, rules bigint, segment_rules bigint, combos bigint"))
+    failed = F.col("context_key").isin(list(failures)) & (F.col("status") == "ok")
+    return (keyed.withColumn("status", F.when(failed, F.lit("failed")).otherwise(F.col("status"))).join(counts, "context_key", "left")
+            .select("context_id", "context_key", "status", "baskets",
+                    *[F.when(F.col("status") == "ok", F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).alias(c) for c in STORED]))
 
 
 def materialize_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
