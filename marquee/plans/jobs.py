@@ -6,6 +6,8 @@ the session's checkpoint root and returns the written rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,7 +15,7 @@ from pyspark.sql.types import StructType
 from marquee.operators import cleaning, forecast, hourly
 from marquee.plans import analysis, baskets, forecasting, learning
 from marquee.plans.workspace import Workspace
-from marquee.session import work_dir
+from marquee.session import cut, work_dir
 from marquee.settings import FOLDERS
 from marquee.sources import sinks
 from marquee.sources import workbooks as wb
@@ -29,27 +31,24 @@ def _ws(spark: SparkSession, data_dir: str) -> Workspace:
     return Workspace.shared(spark, data_dir)
 
 
-def _ingest(spark, rows: DataFrame, files: DataFrame, clean, out_dir: str, columns: list[str]) -> DataFrame:
-    fps = sinks.file_fingerprints(rows.join(files, "source_file", "left_semi"))
-    todo = sinks.pending_files(fps, sinks.read_if_exists(spark, f"{out_dir}/manifest")).cache()
-    if todo.limit(1).count():
-        cleaned = clean(rows.join(todo.select("source_file"), "source_file", "left_semi"))
-        cleaned = (cleaned.withColumn("folder", cleaning.folder_of(F.col("source_file")))
-                   .withColumn("year", F.year("timestamp")).select(*columns))
-        sinks.write_attempt(cleaned, todo, out_dir, ["folder", "year"])
-    todo.unpersist()
-    current = sinks.current_rows(spark, out_dir)
-    if current is None:
-        return spark.createDataFrame([], rows.sparkSession.range(0).select(
-            *[F.lit(None).alias(c) for c in columns]).schema)
-    return current.select(*columns)
+def _ingest(rows: DataFrame, files: DataFrame, clean, out_dir: str, name: str, columns: list[str]) -> DataFrame:
+    """Clean new and changed files into the table ``out_dir/name``; ``out_dir/files_read`` tells which are done."""
+    spark, path, manifest = rows.sparkSession, f"{out_dir}/{name}", f"{out_dir}/files_read/{name}"
+    prints = sinks.file_fingerprints(rows.join(files, "source_file", "left_semi"))
+    todo = cut(sinks.pending_files(prints, sinks.read_if_exists(spark, manifest)))
+    cleaned = (clean(rows.join(todo.select("source_file"), "source_file", "left_semi"))
+               .withColumn("folder", cleaning.folder_of(F.col("source_file"))).withColumn("year", F.year("timestamp")).select(*columns))
+    if not todo.isEmpty():
+        sinks.replace_files(cleaned, todo, path, ["folder", "year"])
+        sinks.commit_files(todo, uuid.uuid4().hex, manifest)
+    return stored(cleaned, path) if sinks.read_if_exists(spark, path) is not None else cleaned
 
 
 def ingest_sales_ledger_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Discover, read and clean sales exports of train and holdout; write clean sales by folder and year.
 
-    Files already committed with the same content are skipped; listed files
-    without a header row are reported in ``out_dir/reports/no_header``.
+    Files already read with the same content are skipped, and a changed file's lines
+    take the place of its old ones; listed files without a header row are reported in ``out_dir/reports/no_header``.
     """
     ws = _ws(spark, data_dir)
     sinks.write_report(wb.sales_header_report(ws.ledger_rows, ws.workbooks, FOLDERS)
@@ -59,7 +58,7 @@ def ingest_sales_ledger_job(spark: SparkSession, data_dir: str, out_dir: str) ->
     def clean(rows):
         return cleaning.clean_sales_lines(wb.read_sales_ledger(rows, ws.workbooks, FOLDERS))
 
-    return _ingest(spark, ws.ledger_rows, files, clean, f"{out_dir}/clean_sales", SALES_COLUMNS)
+    return _ingest(ws.ledger_rows, files, clean, out_dir, "clean_sales", SALES_COLUMNS)
 
 
 def ingest_sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +73,7 @@ def ingest_screenings_job(spark: SparkSession, data_dir: str, out_dir: str) -> D
     def clean(rows):
         return cleaning.clean_screenings(wb.read_screenings(rows, ws.workbooks, FOLDERS))
 
-    return _ingest(spark, ws.session_rows, files, clean, f"{out_dir}/clean_screenings", SCREENING_COLUMNS)
+    return _ingest(ws.session_rows, files, clean, out_dir, "clean_screenings", SCREENING_COLUMNS)
 
 
 def ingest_screenings(spark: SparkSession, data_dir: str) -> DataFrame:
