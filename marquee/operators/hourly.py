@@ -24,8 +24,8 @@ def with_folder(df: DataFrame) -> DataFrame:
     return df.withColumn("folder", folder_of(F.col("source_file")))
 
 
-def basket_items(lines: DataFrame) -> DataFrame:
-    """Units per basket for each item class (level 'class') and each upper-cased product ('product').
+def basket_items(lines: DataFrame, *more_keys: str) -> DataFrame:
+    """Units per basket (and ``more_keys``) for each item class (level 'class') and each upper-cased product ('product').
 
     One shuffle: every line emits its class and its product entry, then one
     aggregation sums quantities per (folder, site, timestamp, level, item).
@@ -35,8 +35,8 @@ def basket_items(lines: DataFrame) -> DataFrame:
         F.struct(F.lit("product").alias("level"), F.upper(F.col("product_name")).alias("item")),
     )
     return (with_folder(lines)
-            .select(*BASKET_KEY, "quantity", F.inline(entries))
-            .groupBy(*BASKET_KEY, "level", "item")
+            .select(*more_keys, *BASKET_KEY, "quantity", F.inline(entries))
+            .groupBy(*more_keys, *BASKET_KEY, "level", "item")
             .agg(F.sum("quantity").alias("qty")))
 
 
@@ -73,32 +73,41 @@ def expand_occupancy(screenings: DataFrame, pre_hours: int = 1, post_hours: int
             .drop("_offset"))
 
 
-def hourly_occupancy(expanded: DataFrame) -> DataFrame:
-    """Audience per basket: admits including arrivals, in-show screenings, weighted mean runtime."""
+def occupancy_parts(expanded: DataFrame, *more_keys: str) -> DataFrame:
+    """What ``occupancy_total`` adds up, per basket and ``more_keys``."""
     in_show = F.col("in_show")
-    admits_in_show = F.sum(F.when(in_show, F.col("admits")).otherwise(0))
-    weighted = F.sum(F.when(in_show, F.col("admits") * F.col("duration_min")).otherwise(0))
-    avg = F.coalesce(round_half_even(F.try_divide(weighted.cast("double"), admits_in_show), 1), F.lit(0.0))
     return (with_folder(expanded)
-            .groupBy("folder", "site", F.col("hour").alias("timestamp"))
-            .agg(F.sum("admits").alias("total_admits"),
-                 F.count_if(in_show).alias("screenings_in_show"),
-                 avg.alias("avg_duration_min")))
+            .groupBy(*more_keys, "folder", "site", F.col("hour").alias("timestamp"))
+            .agg(F.sum("admits").alias("total_admits"), F.count_if(in_show).alias("screenings_in_show"),
+                 F.sum(F.when(in_show, F.col("admits")).otherwise(0)).alias("admits_in_show"),
+                 F.sum(F.when(in_show, F.col("admits") * F.col("duration_min")).otherwise(0)).alias("admitted_minutes")))
+
+
+def occupancy_total(parts: DataFrame) -> DataFrame:
+    """Audience per basket from parts: admits including arrivals, in-show screenings, weighted mean runtime."""
+    mean = F.try_divide(F.sum("admitted_minutes").cast("double"), F.sum("admits_in_show"))
+    return parts.groupBy(*BASKET_KEY).agg(
+        F.sum("total_admits").alias("total_admits"), F.sum("screenings_in_show").alias("screenings_in_show"),
+        F.coalesce(round_half_even(mean, 1), F.lit(0.0)).alias("avg_duration_min"))
+
+
+def hourly_occupancy(expanded: DataFrame) -> DataFrame:
+    return occupancy_total(occupancy_parts(expanded))
 
 
 def segment_value(field: str):
     return F.upper(strip(F.col(field)))
 
 
-def basket_segments(expanded: DataFrame,
+def basket_segments(expanded: DataFrame, *more_keys: str,
                     dimensions: Sequence[tuple[str, str]] = SEGMENT_DIMENSIONS) -> DataFrame:
-    """Per basket, dimension and value: how many in-show screenings carry the value."""
+    """Per basket (and ``more_keys``), dimension and value: how many in-show screenings carry the value."""
     entries = F.array(*[F.struct(F.lit(dim).alias("dimension"), segment_value(field).alias("value"))
                         for dim, field in dimensions])
     return (with_folder(expanded).where(F.col("in_show"))
-            .select("folder", "site", F.col("hour").alias("timestamp"), F.inline(entries))
+            .select(*more_keys, "folder", "site", F.col("hour").alias("timestamp"), F.inline(entries))
             .where(F.col("value").isNotNull())
-            .groupBy(*BASKET_KEY, "dimension", "value")
+            .groupBy(*more_keys, *BASKET_KEY, "dimension", "value")
             .agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import cleaning, hourly
+from marquee.session import cut, work_dir
 from marquee.settings import FOLDERS
 from marquee.sources import workbooks as wb
-from marquee.streaming.common import current_table, run_to_completion, stage, staged_rows, write_changes
+from marquee.streaming.common import current_table, run_to_completion, stage, staged_rows, sums_of_sites, write_changes
 from marquee.streaming.ledger import sheet_stream
 
 
@@ -18,30 +19,22 @@ def _screenings(rows: DataFrame) -> DataFrame:
 
 
 def occupancy_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Recompute occupancy and segments of every site-hour the batch's files reach.
+    """Update occupancy and segments of every site-hour that the batch's files reach.
 
-    A file is usable once its header row has arrived; its rows (earlier ones
-    included) then count. Hours are recomputed from all staged screenings, so
-    overlapping screenings of other files are never lost.
+    A file is usable once its header row has arrived; its rows (earlier ones included)
+    then count. Other files' screenings in the same hours are kept as sums per file.
     """
     stage(batch, batch_id, f"{out_dir}/staging")
-    touched = batch.select("source_file").distinct()
-    mine = hourly.expand_occupancy(_screenings(staged_rows(spark, f"{out_dir}/staging", touched)))
-    affected = hourly.with_folder(mine).select("folder", "site", F.col("hour").alias("timestamp")).distinct()
-    affected = affected.persist()
-    everything = hourly.expand_occupancy(_screenings(staged_rows(spark, f"{out_dir}/staging")))
-    reach = everything.join(affected.withColumnRenamed("timestamp", "hour"), ["site", "hour"], "left_semi")
-    occ = hourly.hourly_occupancy(reach).join(affected, hourly.BASKET_KEY, "left_semi")
-    write_changes(occ, hourly.BASKET_KEY, affected, batch_id, f"{out_dir}/hourly_occupancy")
-    seg = hourly.basket_segments(reach).join(affected, hourly.BASKET_KEY, "left_semi")
-    seg_keys = seg.select(*hourly.BASKET_KEY, "dimension", "value").distinct()
-    old = current_table(spark, f"{out_dir}/basket_segments", [*hourly.BASKET_KEY, "dimension", "value"])
-    if old is not None:
-        seg_keys = seg_keys.unionByName(old.join(affected, hourly.BASKET_KEY, "left_semi")
-                                        .select(*hourly.BASKET_KEY, "dimension", "value")).distinct()
-    write_changes(seg, [*hourly.BASKET_KEY, "dimension", "value"], seg_keys, batch_id,
-                  f"{out_dir}/basket_segments")
-    affected.unpersist()
+    files = batch.select("source_file").distinct()
+    mine = cut(hourly.expand_occupancy(_screenings(staged_rows(spark, f"{out_dir}/staging", files))))
+    affected = cut(hourly.with_folder(mine).select("folder", "site", F.col("hour").alias("timestamp")).distinct())
+    parts = sums_of_sites(hourly.occupancy_parts(mine, "source_file"), files, affected, f"{out_dir}/file_occupancy")
+    write_changes(hourly.occupancy_total(parts), hourly.BASKET_KEY, affected, batch_id, f"{out_dir}/hourly_occupancy")
+
+    segment_key = [*hourly.BASKET_KEY, "dimension", "value"]
+    parts = sums_of_sites(hourly.basket_segments(mine, "source_file"), files, affected, f"{out_dir}/file_segments")
+    segments = parts.groupBy(*segment_key).agg(F.sum("n").alias("n"))
+    write_changes(segments, segment_key, segments.select(*segment_key), batch_id, f"{out_dir}/basket_segments")
 
 
 def stream_screening_occupancy_job(spark: SparkSession, source_dir: str, out_dir: str, glob: str = "*.parquet",
@@ -56,6 +49,5 @@ def stream_screening_occupancy_job(spark: SparkSession, source_dir: str, out_dir
 
 
 def stream_screening_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    from marquee.session import work_dir
     return stream_screening_occupancy_job(spark, data_dir, work_dir(spark, "stream_occupancy"),
                                           glob="session_rows.parquet")
