@@ -16,6 +16,8 @@ packed each. Other columns are ignored; an empty table gives an empty result.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import zlib
 from array import array
 from collections import defaultdict
@@ -24,7 +26,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +39,22 @@ ITEMS_AT_ONCE = 200_000
 VOCABULARY_FILE = "word_bpe_49k.json"
 CLOSING_ID = 1
 
-# The vocabulary's own rule for cutting text before merges.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # Texts that are left to the library as a whole: letters that do not change case or compose one
 # by one, white space that only Python takes for it, and the mark of a special token.
-SPECIAL = regex.compile(r"[^\x00-\x1b\x20-\u024f]|<\|")
+SPECIAL = re.compile(r"[^\x00-\x1b\x20-\u024f]|<\|")
+
+
+def _pieces() -> re.Pattern:
+    """The vocabulary's own rule for cutting text before merges, for the characters of other texts in lower case.
+
+    Listing their letters and numbers makes it twice as fast as classes for all of Unicode.
+    """
+    used = sorted(set("".join(map(chr, range(0x250))).lower()))
+    letters, numbers = ("".join(c for c in used if unicodedata.category(c)[0] == kind) for kind in "LN")
+    return re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{numbers}]|[^\s{letters}{numbers}]+")
+
+
+PIECES = _pieces()
 
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
