@@ -192,5 +192,5 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     The vocabulary is in ``TOKENIZER_DIR``; the shards go to the shared checkpoint folder.
     """
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    ordered = in_training_order(written(token_sequences(load(spark, data_dir, "documents"), vocabulary), "sequences"))
+    ordered = in_training_order(written(token_sequences(load(spark, data_dir, "documents"), vocabulary), "sequences", compression="zstd"))
     return read_shards(written(write_shards(ordered, work_dir(spark, "shards")), "shard_index"))
