@@ -1,6 +1,7 @@
 import os
 import zlib
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -10,7 +11,6 @@ from marquee.llm.packing import VOCABULARY_FILE
 from marquee.llm.tables import written
 from marquee.llm.training_order import (in_training_order, permuted, read_shards, sequence_at, token_sequences,
                                         training_sequences, write_shards)
-from marquee.session import local_path
 from rows import SCHEMA, documents, words
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
@@ -55,7 +55,7 @@ def test_shards_read_back_by_stride(spark, tmp_path):
 
 
 def shard_files(spark):
-    return set(Path(local_path(spark.sparkContext.getCheckpointDir())).glob("marquee/shards/*/*.bin"))
+    return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("marquee/shards/*/*.bin"))
 
 
 def test_all_documents_are_written_as_shards_and_read_back(spark, tmp_path):
