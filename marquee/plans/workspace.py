@@ -23,6 +23,8 @@ from marquee.sources.tables import read_table
 
 
 _SHARED: dict = {}
+# Workspaces that a session keeps; their plans take memory of the driver.
+KEPT_WORKSPACES = 2
 
 
 RAW_TABLES = ("ledger_rows", "session_rows", "plan_rows", "context_requests")
@@ -49,6 +51,9 @@ class Workspace:
         hit = _SHARED.get(key)
         if hit is None or hit[0] != version:
             hit = (version, cls(spark, data_dir))
+            _SHARED.pop(key, None)
+            while len(_SHARED) >= KEPT_WORKSPACES:
+                _SHARED.pop(next(iter(_SHARED)))
             _SHARED[key] = hit
         return hit[1]
 

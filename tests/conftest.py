@@ -29,6 +29,15 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def fresh_stores(spark, tmp_path):
+    """No models or contexts that earlier tests or sessions have stored."""
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "stores"))
+    yield
+    spark.sparkContext.setCheckpointDir(before.rsplit("/", 1)[0])
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]

@@ -41,7 +41,7 @@ def exports(spark, folder, holdout_price="8"):
         + session_file("holdout/site_001/Movie_sessions_Jan2025 (draft).xlsx", [("07.03.2025", 12, "English", "DRAMA", "M", 59, 30)]))
 
 
-def test_later_sessions_score_without_fitting(spark, tmp_path, monkeypatch):
+def test_later_sessions_score_without_fitting(spark, tmp_path, monkeypatch, fresh_stores):
     monkeypatch.setattr(learn, "TreeParams", lambda: SMALL_TREES)
     folder = exports(spark, tmp_path / "data")
     first = sorted(backtest.backtest_holdout_forecasts_job(spark, folder, str(tmp_path / "first")).collect())

@@ -8,7 +8,7 @@ from marquee.plans.learning import materialize_contexts_job
 from marquee.plans.workspace import Workspace
 
 
-def test_failed_contexts_are_reported_and_tried_again(spark, tmp_path, monkeypatch):
+def test_failed_contexts_are_reported_and_tried_again(spark, tmp_path, monkeypatch, fresh_stores):
     lines, screenings = [], []
     for n in range(41):
         date, genre = day(dt.date(2024, 5, 1) + dt.timedelta(days=n)), ("DRAMA", "WAR")[n % 2]

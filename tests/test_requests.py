@@ -28,7 +28,8 @@ def answer(spark, tmp_path_factory):
         lines += [(date, "12", c, f"{c} {size}", str(k + 1), "5") for c in classes for k, size in enumerate(("BIG", "SMALL", "TINY")) if (n + k) % 5]
     data = write_folder(spark, folder / "data", sales_file("train/site_001/Inventory Transaction Data 2024.xlsx", lines),
                         session_file("train/site_001/Movie_sessions.xlsx", screenings))
-    full, learn.als_factors.__defaults__ = learn.als_factors.__defaults__, (learn.AlsParams(3, 3, 2), 4)
+    fit = learn.fit_als
+    learn.fit_als = lambda ratings, rank, params: fit(ratings, 3, learn.AlsParams(max_iter=2))
     count = iter(range(100))
 
     def run(**changes):
@@ -38,7 +39,7 @@ def answer(spark, tmp_path_factory):
         return sorted(rows, key=lambda r: (r.class_rank or 0, r.sku_rank or 0)), sorted(bundles, key=lambda r: r["rank"])
 
     yield run
-    learn.als_factors.__defaults__ = full
+    learn.fit_als = fit
 
 
 def partners(rows):
