@@ -9,6 +9,7 @@ from marquee.operators import cleaning, hourly
 from marquee.session import cut, work_dir
 from marquee.settings import FOLDERS
 from marquee.sources import workbooks as wb
+from marquee.sources.tables import stream_pattern
 from marquee.streaming.common import current_table, run_to_completion, stage, staged_rows, sums_of_sites, write_changes
 from marquee.streaming.ledger import sheet_stream
 
@@ -49,5 +50,4 @@ def stream_screening_occupancy_job(spark: SparkSession, source_dir: str, out_dir
 
 
 def stream_screening_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_screening_occupancy_job(spark, data_dir, work_dir(spark, "stream_occupancy"),
-                                          glob="session_rows.parquet")
+    return stream_screening_occupancy_job(spark, stream_pattern(data_dir, "session_rows"), work_dir(spark, "stream_occupancy"), glob="*")

@@ -70,3 +70,16 @@ def test_ledger_streams_equal_batch(spark, small_dir):
     hourly = ledger.stream_hourly_baskets_job(spark, f"{work}/ingest", f"{work}/hourly")
     cols = ["folder", "site", "timestamp", "total_price_aud", "units", "lines"]
     assert _rows(hourly, cols) == _rows(baskets.hourly_revenue(spark, small_dir), cols)
+
+
+def test_streams_read_tables_that_are_folders_of_files(spark, small_dir, tmp_path):
+    for table in ("ledger_rows", "session_rows"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    cols = ["folder", "site", "timestamp", "total_price_aud", "units", "lines"]
+    assert _rows(ledger.stream_hourly_baskets(spark, str(tmp_path)), cols) == _rows(baskets.hourly_revenue(spark, small_dir), cols)
+    cols = ["folder", "site", "timestamp", "total_admits", "screenings_in_show", "avg_duration_min"]
+    assert _rows(occupancy.stream_screening_occupancy(spark, str(tmp_path)), cols) == _rows(baskets.hourly_occupancy(spark, small_dir), cols)
+
+
+def test_hourly_baskets_are_empty_before_a_file_is_complete(spark, tmp_path):
+    assert ledger.stream_hourly_baskets_job(spark, f"{tmp_path}/ingest", f"{tmp_path}/hourly").count() == 0
