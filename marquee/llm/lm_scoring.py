@@ -7,9 +7,10 @@ own, kept by a 64-bit hash, so the models grow with the corpus. A document's sco
 mean over its words of how much less the target model is surprised than the background
 model; higher is closer to the target.
 
-Documents are written in blocks of a few megabytes. A block sends its distinct words and
-pairs with its own counts to where all blocks' counts of them are added up, and gets the
-sums back. No task holds a whole model, and a word that all documents have costs one entry
+Documents are written in blocks of a few megabytes, and the examples among them are marked
+by one bit each, so texts are not moved to find them. A block sends its distinct words and
+pairs, as the gaps between their ordered hashes, with its own counts to where all blocks'
+counts of them are added up, and gets the sums back. No task holds a whole model, and a word that all documents have costs one entry
 per block.
 
 A document's own counts are taken out of both models before it is scored, so the examples
@@ -41,7 +42,12 @@ BLOCK_BYTES = 8 << 20
 SHARE_BITS = 11
 SHARES = 1 << SHARE_BITS
 
-_BLOCKS = "block long, share int, data binary"
+# Documents that one block holds at most: as many as Spark's bitmaps have bits.
+BLOCK_DOCUMENTS = 1 << 15
+# Places of a block's own rows among those of its shares.
+_TEXTS, _MARKS = -2, -1
+
+_BLOCKS = "block long, data binary, doc_ids array<long>"
 _USES = "block long, share int, entries binary, uses binary"
 _COUNTS = "block long, share int, data binary, entries long, uses long, target_uses long"
 _SCORE = "doc_id long, n_words long, target_loss double, background_loss double, score double"
@@ -52,18 +58,18 @@ def _batch(schema: str, *columns) -> pa.RecordBatch:
 
 
 def _write_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents as compressed blocks, each a row with share -1."""
+    """Documents as compressed blocks."""
     from pyspark import TaskContext
 
     number = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for part in slices(batch, "text", BLOCK_BYTES):
-            out = pa.BufferOutputStream()
-            with pa.ipc.new_stream(out, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                stream.write_batch(part)
-            yield _batch(_BLOCKS, pa.array([number], pa.int64()), pa.array([-1], pa.int32()),
-                         pa.array([out.getvalue().to_pybytes()], pa.binary()))
-            number += 1
+    short = (batch.slice(at, BLOCK_DOCUMENTS) for batch in batches for at in range(0, len(batch), BLOCK_DOCUMENTS))
+    for part in (part for batch in short for part in slices(batch, "text", BLOCK_BYTES)):
+        out = pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(part)
+        yield _batch(_BLOCKS, pa.array([number], pa.int64()), pa.array([out.getvalue().to_pybytes()], pa.binary()),
+                     pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())))
+        number += 1
 
 
 def _read_block(data: bytes) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -76,16 +82,40 @@ def _read_block(data: bytes) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np
     return part, np.repeat(np.arange(len(part)), np.diff(bounds)), words, after, mix(words[ends - 1] * np.uint64(3) + words[ends])
 
 
-def _targets(part: pa.RecordBatch) -> np.ndarray:
-    return part.column("is_target").to_numpy(zero_copy_only=False).astype(bool)
+def _is_target(marks: bytes | None, size: int) -> np.ndarray:
+    """Which of a block's documents are examples, from its bitmap (none without one)."""
+    if marks is None:
+        return np.zeros(size, bool)
+    return np.unpackbits(np.frombuffer(marks, np.uint8), count=size, bitorder="little").astype(bool)
+
+
+def _gaps(entries: np.ndarray, begins: np.ndarray) -> list[bytes]:
+    """Ordered hashes, a share from each of ``begins`` on, as differences in as few bytes each as the share's largest needs.
+
+    The first byte tells how many. A share's first hash counts from where the share begins.
+    """
+    gaps = np.diff(entries, prepend=np.uint64(0))
+    gaps[begins] = entries[begins] & np.uint64((1 << (64 - SHARE_BITS)) - 1)
+    widths = [max(1, (int(most).bit_length() + 7) // 8) for most in np.maximum.reduceat(gaps, begins)]
+    parts = gaps.astype("<u8").view(np.uint8).reshape(-1, 8)
+    ends = [*begins[1:].tolist(), len(entries)]
+    return [bytes([width]) + parts[a:b, :width].tobytes() for width, a, b in zip(widths, begins.tolist(), ends)]
+
+
+def _from_gaps(data: bytes) -> np.ndarray:
+    """The hashes of one share, counted from where the share begins."""
+    parts = np.frombuffer(data, np.uint8, offset=1).reshape(-1, data[0])
+    gaps = np.zeros((len(parts), 8), np.uint8)
+    gaps[:, :data[0]] = parts
+    return np.cumsum(gaps.view("<u8")[:, 0], dtype=np.uint64)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's distinct words and pairs in order, with their background and target counts, by share."""
     for batch in batches:
-        for block, data in zip(batch.column("block").to_pylist(), batch.column("data")):
+        for block, data, marks in zip(batch.column("block").to_pylist(), batch.column("data"), batch.column("marks").to_pylist()):
             part, text_of, words, after, pairs = _read_block(data.as_py())
-            chosen = _targets(part)[text_of]
+            chosen = _is_target(marks, len(part))[text_of]
             for first_share, found, wanted in ((0, words, chosen), (SHARES, pairs, chosen[after])):
                 order = np.argsort(found)
                 found = found[order]
@@ -95,12 +125,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 uses = np.stack([np.diff(np.append(begins, len(found))), np.add.reduceat(wanted[order].astype(np.int64), begins)], axis=1)
                 entries = found[begins]
                 shares = (entries >> np.uint64(64 - SHARE_BITS)).astype(np.int32)
-                cuts = np.append(np.flatnonzero(np.diff(shares, prepend=-1)), len(shares))
-                spans = list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
-                uses = uses.astype("<u4")
-                yield _batch(_USES, pa.array(np.full(len(spans), block)), pa.array(shares[cuts[:-1]] + np.int32(first_share)),
-                             pa.array([entries[a:b].tobytes() for a, b in spans], pa.binary()),
-                             pa.array([uses[a:b].tobytes() for a, b in spans], pa.binary()))
+                cuts = np.flatnonzero(np.diff(shares, prepend=-1))
+                spans = zip(cuts.tolist(), [*cuts[1:].tolist(), len(shares)])
+                yield _batch(_USES, pa.array(np.full(len(cuts), block)), pa.array(shares[cuts] + np.int32(first_share)),
+                             pa.array(_gaps(entries, cuts), pa.binary()),
+                             pa.array([_narrow(uses[a:b]) for a, b in spans], pa.binary()))
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,11 +140,12 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def summed(share: int, rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
         blocks, entries, uses = zip(*rows)
-        distinct, place = np.unique(np.frombuffer(b"".join(entries), np.uint64), return_inverse=True)
-        uses = np.frombuffer(b"".join(uses), "<u4").reshape(-1, 2)
+        entries = [_from_gaps(own) for own in entries]
+        distinct, place = np.unique(np.concatenate(entries), return_inverse=True)
+        uses = np.concatenate([_widen(own) for own in uses])
         sums = np.stack([np.bincount(place, uses[:, k], len(distinct)) for k in (0, 1)], axis=1).astype(np.int64)
         counts, others = sums[place], [0] * (len(rows) - 1)
-        cuts = np.cumsum([0, *(len(own) // 8 for own in entries)]).tolist()
+        cuts = np.cumsum([0, *map(len, entries)]).tolist()
         return _batch(_COUNTS, pa.array(blocks, pa.int64()), pa.array([share] * len(rows), pa.int32()),
                       pa.array([_narrow(counts[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
                       *(pa.array([int(total), *others], pa.int64()) for total in (len(distinct), *sums.sum(axis=0))))
@@ -150,12 +180,12 @@ def _others(found: np.ndarray, text_of: np.ndarray, counts: np.ndarray, chosen:
     return counts[place] - np.stack([own, own * chosen], axis=1)
 
 
-def _scored(data: bytes, word_counts: list[bytes], pair_counts: list[bytes], totals: np.ndarray, vocabulary: int) -> pa.RecordBatch:
+def _scored(data: bytes, marks: bytes | None, word_counts: list[bytes], pair_counts: list[bytes], totals: np.ndarray, vocabulary: int) -> pa.RecordBatch:
     part, text_of, words, after, pairs = _read_block(data)
     lengths = np.bincount(text_of, minlength=len(part))
     losses = np.zeros((2, len(part)))
     if len(words):
-        chosen = _targets(part)[text_of]
+        chosen = _is_target(marks, len(part))[text_of]
         single = _others(words, text_of, np.concatenate([_widen(c) for c in word_counts]), chosen)
         size = totals - np.stack([lengths[text_of], lengths[text_of] * chosen], axis=1)
         chance = (single + ADDED) / (size + ADDED * vocabulary)
@@ -170,20 +200,22 @@ def _scored(data: bytes, word_counts: list[bytes], pair_counts: list[bytes], tot
 
 
 def _score(totals: np.ndarray, vocabulary: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Score blocks, each followed by the counts of its words and pairs in the order of shares."""
+    """Score blocks, each followed by its marks, if any, and the counts of its words and pairs in the order of shares."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, counts = None, ([], [])
+        block, marks, counts = None, None, ([], [])
         for batch in batches:
             for share, data in zip(batch.column("share").to_pylist(), batch.column("data")):
                 if share >= 0:
                     counts[share >= SHARES].append(data.as_py())
-                    continue
-                if block is not None:
-                    yield _scored(block, *counts, totals, vocabulary)
-                block, counts = data.as_py(), ([], [])
+                elif share == _MARKS:
+                    marks = data.as_py()
+                else:
+                    if block is not None:
+                        yield _scored(block, marks, *counts, totals, vocabulary)
+                    block, marks, counts = data.as_py(), None, ([], [])
         if block is not None:
-            yield _scored(block, *counts, totals, vocabulary)
+            yield _scored(block, marks, *counts, totals, vocabulary)
 
     return run
 
@@ -193,16 +225,18 @@ def cross_entropy_difference(documents: DataFrame, examples: DataFrame) -> DataF
 
     ``examples`` lists in ``doc_id`` the documents that the target model learns from.
     """
-    chosen = written(examples.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(True).alias("chosen"))
-                     .filter("doc_id is not null").distinct(), "examples")
-    rows = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .join(chosen, "doc_id", "left").select("doc_id", "text", F.coalesce("chosen", F.lit(False)).alias("is_target")))
+    chosen = written(examples.select(F.col("doc_id").cast("long").alias("doc_id")).filter("doc_id is not null").distinct(), "examples")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     blocks = written(rows.mapInArrow(_write_blocks, _BLOCKS), "blocks")
-    counts = written(blocks.mapInArrow(_count, _USES).repartition("share").sortWithinPartitions("share")
-                     .mapInArrow(_add_up, _COUNTS), "counts")
+    marks = written(blocks.select("block", F.posexplode("doc_ids").alias("place", "doc_id")).join(chosen, "doc_id")
+                    .groupBy("block").agg(F.bitmap_construct_agg(F.col("place").cast("long")).alias("marks")), "marks")
+    counts = written(blocks.select("block", "data").join(marks, "block", "left").mapInArrow(_count, _USES)
+                     .repartition("share").sortWithinPartitions("share").mapInArrow(_add_up, _COUNTS), "counts")
     vocabulary, *totals = (total or 0 for total in counts.filter(F.col("share") < SHARES).agg(
         F.sum("entries"), F.sum("uses"), F.sum("target_uses")).first())
-    return (blocks.union(counts.select(*blocks.columns)).repartition("block").sortWithinPartitions("block", "share")
+    parts = (blocks.select("block", F.lit(_TEXTS).alias("share"), "data").union(marks.select("block", F.lit(_MARKS), "marks"))
+             .union(counts.select("block", "share", "data")))
+    return (parts.repartition("block").sortWithinPartitions("block", "share")
             .mapInArrow(_score(np.array(totals), max(vocabulary, LEAST_VOCABULARY)), _SCORE))
 
 

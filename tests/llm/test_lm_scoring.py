@@ -1,6 +1,7 @@
 import numpy as np
+import pytest
 
-from marquee.llm.lm_scoring import ADDED, BACKOFF, LEAST_VOCABULARY, cross_entropy_difference
+from marquee.llm.lm_scoring import ADDED, BACKOFF, LEAST_VOCABULARY, _from_gaps, _gaps, cross_entropy_difference
 from rows import SCHEMA, documents, words
 
 
@@ -53,3 +54,29 @@ def test_no_examples_and_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long")
     assert len(cross_entropy_difference(documents(spark, ["a b", None]), none).collect()) == 2
     assert cross_entropy_difference(spark.createDataFrame([], SCHEMA), none).collect() == []
+
+
+def test_ordered_hashes_survive_as_gaps():
+    """Both ends of a share, neighbours and a share with a single hash come back unchanged."""
+    begin, size = [3 << 53, 900 << 53], 1 << 53
+    shares = [[0, 1, 2, 700, size - 1], [size - 1]]
+    entries = np.array([start + place for start, share in zip(begin, shares) for place in share], np.uint64)
+    packed = _gaps(entries, np.array([0, 5]))
+    assert [_from_gaps(data).tolist() for data in packed] == shares
+
+
+def test_texts_are_not_shuffled_to_find_the_examples(spark):
+    """Examples beyond what the planner broadcasts must not bring whole texts into the plan's joins."""
+    texts = documents(spark, [" ".join(words(i, 40)) for i in range(20)])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    joined = []
+    join = type(texts).join
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(texts), "join", lambda left, *rest, **named: joined.append(left.columns) or join(left, *rest, **named))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            got = {r.doc_id: r.target_loss for r in cross_entropy_difference(texts, texts.filter("doc_id < 5")).collect()}
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert joined and not any("text" in columns for columns in joined)
+    assert len(got) == 20
