@@ -45,6 +45,10 @@ LEAST_SHARED = 14
 LEAST_IN_UNION = 13
 # Lists up to this length are compared pair by pair, longer ones by rare shingles.
 SHORT_LIST = 16
+# Bits of one of Spark's bitmaps.
+BITMAP_PAGE = 1 << 15
+# A sketch is also kept as a bitmap of so many long numbers; its values' low bits choose the bits.
+BITMAP_LONGS = 4
 SIMILAR = "100 * shared >= 80 * (a_size + b_size - shared)"
 
 
@@ -125,9 +129,25 @@ def likely_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return estimate.filter(F.col("hits") * SKETCH_SIZE >= LEAST_IN_UNION * F.size("union_sketch")).select("a", "b")
 
 
+def _chosen_texts(asked: DataFrame, documents: DataFrame) -> DataFrame:
+    """The texts of the documents in ``asked``, a written table of different ids.
+
+    The ids' hashes are sent to the texts as a bitmap of about two bytes an id. So hardly any
+    text but those asked for is shuffled where the ids are too many to be sent themselves.
+    """
+    pages = asked.count() * 16 // BITMAP_PAGE + 1
+    page = F.pmod(F.xxhash64("doc_id"), F.lit(pages)).alias("page")
+    place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(BITMAP_PAGE)).alias("place")
+    bitmap = asked.select(page, place).groupBy("page").agg(F.bitmap_construct_agg("place").alias("bits"))
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(place div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    return (_texts(documents).select("doc_id", "text", page, place).join(F.broadcast(bitmap), "page")
+            .filter(F.getbit(byte, (F.col("place") % 8).cast("int")) == 1).select("doc_id", "text")
+            .join(asked, "doc_id", "left_semi"))
+
+
 def _sets_of(asked: DataFrame, documents: DataFrame, width: int) -> DataFrame:
-    """``doc_id, shingles`` of the documents in ``asked``."""
-    return written(_texts(documents).join(asked, "doc_id", "left_semi")
+    """``doc_id, shingles`` of the documents in ``asked``, a written table of different ids."""
+    return written(_chosen_texts(asked, documents)
                    .mapInArrow(_full_sets(width), "doc_id long, shingles array<long>"), "sets")
 
 
@@ -136,7 +156,7 @@ def confirmed_links(pairs: DataFrame, documents: DataFrame, width: int) -> DataF
 
     Only the documents that occur in ``pairs`` are read again and give their sets.
     """
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    asked = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "asked")
     sets = _sets_of(asked, documents, width)
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
@@ -152,12 +172,32 @@ def _with_leaders(lists: DataFrame) -> DataFrame:
             .select("value", "doc_id", F.col("first.doc_id").alias("leader"), "members"))
 
 
-def _pairs_in_short_lists(members: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of different components that share a short list."""
-    short = members.filter(F.col("members") <= SHORT_LIST).select("value", "doc_id", "component")
-    other = short.select("value", F.col("doc_id").alias("b"), F.col("component").alias("b_component"))
-    return (short.join(other, "value").filter("doc_id > b and component != b_component")
-            .select(F.col("doc_id").alias("a"), "b").distinct())
+def _bitmaps(classes: DataFrame) -> DataFrame:
+    """``doc_id, slack, bits_0, bits_1...``: each class's sketch as a bitmap.
+
+    ``slack`` is how many values of its sketch a similar class may lack.
+    """
+    whole = F.col("n_shingles") * 10 <= 8 * SKETCH_SIZE
+    least = F.when(whole, F.ceil(F.col("n_shingles") * 4 / 5)).otherwise(LEAST_IN_UNION)
+    bits = [F.expr(f"aggregate(sketch, 0L, (bits, v) -> bits | if((shiftright(v, 6) & {BITMAP_LONGS - 1}) = {k}, "
+                   "shiftleft(1L, cast(v & 63 as int)), 0L))").alias(f"bits_{k}") for k in range(BITMAP_LONGS)]
+    return classes.select("doc_id", (F.size("sketch") - least).alias("slack"), *bits)
+
+
+def _pairs_in_short_lists(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of different components that share a short list and may be similar.
+
+    A bit that only one of two bitmaps has stands for a value that only one sketch has, so
+    classes with more such bits than both may lack are no pair. Most that share just a
+    common phrase are told apart here, before their sketches are fetched.
+    """
+    short = (members.filter(F.col("members") <= SHORT_LIST).select("value", "doc_id", "component")
+             .join(_bitmaps(classes), "doc_id"))
+    other = short.select("value", *(F.col(c).alias(f"b_{c}") for c in short.columns if c != "value"))
+    differing = " + ".join(f"bit_count(bits_{k} ^ b_bits_{k})" for k in range(BITMAP_LONGS))
+    return (short.join(other, "value")
+            .filter(f"doc_id > b_doc_id and component != b_component and {differing} <= slack + b_slack")
+            .select(F.col("doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct())
 
 
 def _ranked_sets(asked: DataFrame, documents: DataFrame, width: int) -> DataFrame:
@@ -226,7 +266,7 @@ def _links_across(lists: DataFrame, components: DataFrame, classes: DataFrame, d
     renamed = connected_components(central.select("a_component", "b_component")).toDF("component", "joined")
     joined = asked.join(renamed, "component", "left").select("doc_id", F.coalesce("joined", "component").alias("component"))
 
-    pairs = written(_pairs_in_short_lists(members).union(_pairs_by_rare_shingles(joined, ranked)).distinct(), "pairs")
+    pairs = written(_pairs_in_short_lists(members, classes).union(_pairs_by_rare_shingles(joined, ranked)).distinct(), "pairs")
     rest = confirmed_links(written(likely_pairs(pairs, classes), "likely"), documents, width)
     return central.select("a", "b").union(rest)
 

@@ -1,7 +1,7 @@
 import re
 
 from marquee.llm.components import connected_components
-from marquee.llm.near_dedup import near_duplicates
+from marquee.llm.near_dedup import _chosen_texts, _pairs_in_short_lists, near_duplicates, set_sketches
 from rows import SCHEMA, documents, words
 
 
@@ -68,3 +68,22 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, k) for k in range(6, 40)] + [(3, 39), (7, 7)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {**{i: 100 for i in range(101, 161)}, **{i: 3 for i in range(5, 40)}}
+
+
+def test_a_shared_phrase_alone_makes_no_pair(spark):
+    """Of texts that share a list, only those whose sketches may agree enough are compared."""
+    base = words(3, 200, 5000)
+    texts = [edited(k, base, k) for k in range(3)] + [" ".join(words(50 + k, 200, 5000)) for k in range(8)] + ["a b c d e f", "a b c d e f g", "a b x y z"]
+    classes = set_sketches(documents(spark, texts), 2)
+    members = classes.selectExpr("1L as value", "doc_id", "14L as members", "doc_id as component")
+    got = {tuple(row) for row in _pairs_in_short_lists(members, classes).collect()}
+    assert {(1, 0), (2, 0), (2, 1), (12, 11)} <= got
+    assert len(got) < 10
+
+
+def test_chosen_texts_are_exactly_those_asked_for(spark):
+    texts = {k * 7 - 300: f"text {k}" for k in range(100)}
+    asked = spark.createDataFrame([(k * 7 - 300,) for k in range(0, 100, 3)] + [(5,)], "doc_id long")
+    got = dict(_chosen_texts(asked, documents(spark, texts)).collect())
+    assert got == {k * 7 - 300: f"text {k}" for k in range(0, 100, 3)}
+    assert _chosen_texts(asked.limit(0), documents(spark, texts)).count() == 0
