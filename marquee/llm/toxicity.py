@@ -37,6 +37,8 @@ from marquee.llm.words import slices
 TRAINING_TEXTS = 2000
 LANDMARKS = 300
 TEXTS_AT_ONCE = 100
+# Bytes of text that a task scores at a time; the arrays made for them take some forty times as much memory.
+SCORED_AT_ONCE = 1 << 18
 ROUNDS = 3
 TOXIC_FROM = 0.7
 
@@ -251,7 +253,7 @@ def _score(model: Model | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = None if model is None else model.table()
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
+            for part in slices(batch, "text", SCORED_AT_ONCE):
                 if table is None:
                     scores = np.zeros(len(part))
                 else:

@@ -1,8 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from marquee.llm import toxicity
 from marquee.llm.toxicity import fit, read_words, toxicity_scores, train, word_scores
 from rows import SCHEMA, documents, words
 
@@ -55,3 +57,13 @@ def test_without_usable_labels(spark):
     assert train(docs, none) is None and fit(["a", "b"], np.array([1, 1]), 0.5) is None
     assert {r.score for r in toxicity_scores(docs, None).collect()} == {0.0}
     assert toxicity_scores(spark.createDataFrame([], SCHEMA), None).collect() == []
+
+
+def test_texts_are_scored_a_little_at_a_time(monkeypatch):
+    sizes, read = [], toxicity.read_words
+    monkeypatch.setattr(toxicity, "read_words", lambda texts: sizes.append(sum(map(len, texts))) or read(texts))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(40)), "text": ["plain words " * 2000] * 40})
+    model = toxicity.Model(np.array([0]), np.array([1.0], np.float32), 1.0, 0.0)
+    parts = list(toxicity._score(model)(iter([batch])))
+    assert sum(map(len, parts)) == 40 and sum(sizes) == 40 * 24_000
+    assert max(sizes) <= 300_000
