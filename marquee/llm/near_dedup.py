@@ -45,6 +45,8 @@ LEAST_SHARED = 14
 LEAST_IN_UNION = 13
 # Lists up to this length are compared pair by pair, longer ones by rare shingles.
 SHORT_LIST = 16
+# Bytes of text that a task turns into sets at a time; the arrays made for them take some twenty times as much memory.
+READ_AT_ONCE = 1 << 19
 # Bits of one of Spark's bitmaps.
 BITMAP_PAGE = 1 << 15
 # A sketch is also kept as a bitmap of so many long numbers; its values' low bits choose the bits.
@@ -55,7 +57,7 @@ SIMILAR = "100 * shared >= 80 * (a_size + b_size - shared)"
 def _sketch(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", READ_AT_ONCE):
                 sizes, keys, sketches = [], [], []
                 for shingles in shingle_sets(part.column("text"), width):
                     sizes.append(len(shingles))
@@ -73,7 +75,7 @@ def _sketch(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 def _full_sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", READ_AT_ONCE):
                 sets = list(shingle_sets(part.column("text"), width))
                 ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(

@@ -20,7 +20,7 @@ IN_WORD[[9, 10, 11, 12, 13, 32]] = False
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE_CODE[ord("A"):ord("Z") + 1] = _BYTE_CODE[ord("a"):ord("z") + 1]
-_WORDS_AT_ONCE = 1 << 17
+_WORDS_AT_ONCE = 1 << 14
 
 
 def mix(h: np.ndarray) -> np.ndarray:

@@ -1,7 +1,10 @@
 import re
+import tracemalloc
+
+import pyarrow as pa
 
 from marquee.llm.components import connected_components
-from marquee.llm.near_dedup import _chosen_texts, _pairs_in_short_lists, near_duplicates, set_sketches
+from marquee.llm.near_dedup import _chosen_texts, _full_sets, _pairs_in_short_lists, _sketch, near_duplicates, set_sketches
 from rows import SCHEMA, documents, words
 
 
@@ -87,3 +90,16 @@ def test_chosen_texts_are_exactly_those_asked_for(spark):
     got = dict(_chosen_texts(asked, documents(spark, texts)).collect())
     assert got == {k * 7 - 300: f"text {k}" for k in range(0, 100, 3)}
     assert _chosen_texts(asked.limit(0), documents(spark, texts)).count() == 0
+
+
+def test_sets_of_many_texts_take_little_memory():
+    # Made-up texts of 5 MB in all.
+    texts = [" ".join(f"word{(301 * k + i) % 50021}" for i in range(250)) for k in range(2500)]
+    batch = pa.record_batch({"doc_id": list(range(len(texts))), "text": texts})
+    for task in (_sketch(5), _full_sets(5)):
+        tracemalloc.start()
+        rows = sum(len(part) for part in task(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows == len(texts)
+        assert peak < 24 << 20
